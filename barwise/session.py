@@ -47,3 +47,35 @@ def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = path or new_table_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Operators that run pandas functions on executors need the package there.
+    When it is not installed on the cluster, a zip of it is sent with
+    SparkContext.addPyFile.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import barwise
+
+    pkg_dir = os.path.dirname(os.path.abspath(barwise.__file__))
+    root = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="barwise-pkg-"), "barwise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
