@@ -188,3 +188,8 @@ def panel_exploration(spark: SparkSession, base_dir: str) -> DataFrame:
                             F.col("month").alias("volatile_month"),
                             F.col("volatility").alias("volatile_std"))
     return left.join(right, "_one", "full").drop("_one")
+
+
+def head_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preview of the repaired panel: its first 15 rows by ticker and date."""
+    return stats.head_panel(repair.fill_gaps(_bars(spark, base_dir))).select(*PANEL_COLUMNS[:8])

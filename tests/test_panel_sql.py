@@ -23,6 +23,7 @@ CASES = {
     "list_tickers": ["ticker"],
     "series_summary": ["ticker"],
     "head_per_ticker": ["ticker", "row_no"],
+    "head_panel": ["ticker", "trade_date"],
     "prepare_panel": ["ticker", "trade_date"],
     "average_return": ["ticker"],
     "top_average_return": None,
