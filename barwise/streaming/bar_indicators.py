@@ -7,8 +7,9 @@ repaired and given the eight indicators again, so restated and late days
 propagate into every window they affect. Each recomputation is committed as
 a new version of those tickers; the current panel takes, per ticker, the
 rows of its newest version. A ticker's history is bounded by the trading
-calendar, so the work per batch grows with the tickers touched, not with
-the panel.
+calendar, and the delivery log is read only in the ticker buckets the batch
+touched, so the work per batch grows with the tickers touched, not with the
+panel or the log.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from barwise.operators.merge import merge_deliveries
 from barwise.operators.panel import prepare_panel
 from barwise.operators.repair import distinct_bars
 from barwise.streaming.commits import BatchCommitter
-from barwise.streaming.quote_ingest import ACCEPTED_SCHEMA, delivered_rows
+from barwise.streaming.quote_ingest import ACCEPTED_SCHEMA, delivered_rows, ticker_bucket
 
 INDICATOR_OUTPUT = ["ticker", "trade_date", "close", "volume", "daily_return", "ma_7", "ma_30",
                     "volatility_30", "rsi", "bb_width", "volume_ma", "volume_ratio"]
@@ -56,7 +57,9 @@ class IndicatorMaintainer:
         if self.committer.committed(version):
             return
         touched = accepted.select("ticker").distinct()
-        delivered = (delivered_rows(self.spark, self.ingest_root).unionByName(accepted)
+        # At most TICKER_BUCKETS small ints reach the driver; they prune the log's folders.
+        buckets = [r[0] for r in accepted.select(ticker_bucket()).distinct().collect()]
+        delivered = (delivered_rows(self.spark, self.ingest_root, buckets).unionByName(accepted)
                      .join(touched, "ticker", "left_semi"))
         bars = self.bars.join(touched, "ticker", "left_semi")
         fresh = _indicators(bars, delivered, self.as_of, self.years)

@@ -51,14 +51,23 @@ class BatchCommitter:
     def committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self.marker(batch_id))
 
-    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
-        """Write every table for this batch and commit; False if it was already committed."""
+    def write(self, batch_id: int, tables: dict[str, DataFrame],
+              partition_by: dict[str, list[str]] | None = None) -> bool:
+        """Write every table for this batch and commit; False if it was already committed.
+
+        partition_by names, per table, columns to lay the batch's files out
+        by, so readers that filter on them skip the other folders.
+        """
         if self.committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
         tag = f"{batch_id:020d}-{attempt}"
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={tag}")
+            writer = df.write.mode("errorifexists")
+            cols = (partition_by or {}).get(name)
+            if cols:
+                writer = writer.partitionBy(*cols)
+            writer.parquet(f"{self.root}/{name}/batch={tag}")
         _write_text(self.spark, self.marker(batch_id), json.dumps({"batch": tag, "batch_id": batch_id}))
         return True
 

@@ -29,6 +29,13 @@ from barwise.streaming.commits import BatchCommitter
 ACCEPTED_SCHEMA = ("file_id bigint, ticker string, trade_date date, open double, high double, low double, "
                    "close double, adj_close double, volume double, open_int bigint, delivered_at timestamp")
 REJECTED_SCHEMA = "file_id bigint, path string, delivery_id bigint, reason string"
+# The committed delivery log is laid out by a hash bucket of the ticker, so
+# work that needs only some tickers reads only their buckets.
+TICKER_BUCKETS = 64
+
+
+def ticker_bucket(col: str = "ticker"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(TICKER_BUCKETS)).cast("int")
 
 
 def ingest_batch(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,16 +61,21 @@ def start_quote_ingest(file_stream: DataFrame, lines: DataFrame, out_root: str,
         accepted, rejected = ingest_batch(batch, lines)
         if on_commit is not None:
             on_commit(accepted, batch_id)
-        committer.write(batch_id, {"delivered": accepted, "quarantine": rejected})
+        committer.write(batch_id, {"delivered": accepted.withColumn("bucket", ticker_bucket()),
+                                   "quarantine": rejected},
+                        partition_by={"delivered": ["bucket"]})
 
     writer = file_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def delivered_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every committed accepted row."""
-    return BatchCommitter(spark, out_root).read("delivered", ACCEPTED_SCHEMA).drop("batch_id")
+def delivered_rows(spark: SparkSession, out_root: str, buckets: list[int] | None = None) -> DataFrame:
+    """Every committed accepted row, or only those of the given ticker buckets."""
+    rows = BatchCommitter(spark, out_root).read("delivered", ACCEPTED_SCHEMA + ", bucket int")
+    if buckets is not None:
+        rows = rows.filter(F.col("bucket").isin(buckets))
+    return rows.drop("batch_id", "bucket")
 
 
 def quarantined_files(spark: SparkSession, out_root: str) -> DataFrame:
