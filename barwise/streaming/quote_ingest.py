@@ -59,11 +59,17 @@ def start_quote_ingest(file_stream: DataFrame, lines: DataFrame, out_root: str,
         if committer.committed(batch_id):
             return
         accepted, rejected = ingest_batch(batch, lines)
-        if on_commit is not None:
-            on_commit(accepted, batch_id)
-        committer.write(batch_id, {"delivered": accepted.withColumn("bucket", ticker_bucket()),
-                                   "quarantine": rejected},
-                        partition_by={"delivered": ["bucket"]})
+        # A micro-batch's rows are read by the downstream step and by the
+        # commit; keep them for the batch instead of parsing the files again.
+        accepted = accepted.persist()
+        try:
+            if on_commit is not None:
+                on_commit(accepted, batch_id)
+            committer.write(batch_id, {"delivered": accepted.withColumn("bucket", ticker_bucket()),
+                                       "quarantine": rejected},
+                            partition_by={"delivered": ["bucket"]})
+        finally:
+            accepted.unpersist()
 
     writer = file_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
