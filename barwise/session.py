@@ -79,3 +79,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+# CPU-heavy Python tasks per core; such steps are small in bytes, so the
+# adaptive planner would otherwise merge them into a handful of tasks.
+TASKS_PER_CORE = 4
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition df by keys over an explicit task count for CPU-heavy per-key work.
+
+    An explicit count is kept by adaptive execution, so a step whose input
+    is small in bytes but slow per row still runs on every core. A grouped
+    operation on the same keys reuses this partitioning.
+    """
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism * TASKS_PER_CORE,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, *keys)
