@@ -168,13 +168,15 @@ def approx_active_tickers_by_month(spark: SparkSession, base_dir: str) -> DataFr
 def panel_exploration(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exploratory job: repair, returns, best mean return and most volatile month.
 
-    Before repair it writes the per-ticker null counts, and it writes two
-    previews (first five rows per ticker, first 15 rows of the panel) as
-    tables beside the answer, for the analyst to inspect.
+    Before repair it writes the per-ticker null counts; it writes the
+    repaired panel and two previews of it (first five rows per ticker, first
+    15 rows of the panel) as tables beside the answer, for the analyst to
+    inspect.
     """
     bars = _bars(spark, base_dir)
     write_table(repair.missing_counts(bars), "exploration_missing_counts")
-    repaired = repair.fill_gaps(bars)
+    # Repaired once and written: the previews and the returns all read it.
+    repaired = write_table(repair.fill_gaps(bars).select(*PANEL_COLUMNS[:8]), "exploration_repaired")
     write_table(stats.head_per_ticker(repaired), "exploration_head_per_ticker")
     write_table(stats.head_panel(repaired), "exploration_head_panel")
     returns = ind.daily_return(repaired.select(*KEYS, "close"))
