@@ -45,3 +45,18 @@ def prepare_panel(bars: DataFrame, as_of: str | dt.date, years: int | None = DEF
     repaired = fill_gaps(distinct_bars(bars))
     kept = trailing_years(repaired, as_of, years)
     return add_indicators(kept).select(*PANEL_COLUMNS)
+
+
+def select_tickers(df: DataFrame, tickers: list[str], key: str = "ticker") -> DataFrame:
+    """Rows of the given tickers only; the filter reaches the Parquet scan when placed early."""
+    return df.filter(F.col(key).isin(list(tickers)))
+
+
+def sort_panel(df: DataFrame, key: str = "ticker", order: str = "trade_date") -> DataFrame:
+    """The panel in ticker, then date order, for output.
+
+    Operators never depend on row order (windows carry their own ordering),
+    so this is only for presenting or writing sorted files; Spark sorts with
+    a range exchange, not in one task.
+    """
+    return df.orderBy(key, order)

@@ -44,3 +44,15 @@ def test_panel_job_matches_sql(spark, sf01, name):
 def test_panel_job_matches_sql_on_odd_rows(spark, odd, name):
     got = getattr(panel, name)(spark, odd)
     assert_same_rows(got, run_sql(odd, load_sql(name)), CASES[name])
+
+
+def test_select_and_sort_panel(spark, sf01):
+    from barwise.operators.panel import select_tickers, sort_panel
+    from barwise.sources.tables import daily_bars
+    bars = daily_bars(spark, sf01)
+    some = [r.ticker for r in bars.select("ticker").distinct().limit(2).collect()]
+    picked = sort_panel(select_tickers(bars, some)).collect()
+    assert {r.ticker for r in picked} == set(some)
+    keys = [(r.ticker, r.trade_date) for r in picked]
+    assert keys == sorted(keys)
+    assert len(picked) == bars.filter(bars.ticker.isin(some)).count()
