@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import MODEL_ORDER, model_rank, nan_to_null
+from barwise.operators.repair import distinct_bars
 
 FAILED_ERROR = float("inf")
 METRIC_COLUMNS = ["ticker", "model", "n", "mae", "rmse", "mape", "direction_accuracy"]
@@ -35,9 +36,15 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def known_closes(bars: DataFrame) -> DataFrame:
-    """(ticker, date, actual) for bars with a positive close; input must be one row per key."""
-    return (bars.filter(F.col("close").isNotNull() & (F.col("close") > 0))
-                .select("ticker", F.col("trade_date").alias("date"), F.col("close").alias("actual")))
+    """(ticker, date, actual) for bars with a positive close, one row per (ticker, date).
+
+    The close filter runs before exact copies collapse, so it reaches the
+    Parquet scan; copies share their close, so the rows are the same.
+    """
+    positive = (bars.select("ticker", "trade_date", "close")
+                    .filter(F.col("close").isNotNull() & (F.col("close") > 0)))
+    return (distinct_bars(positive)
+            .select("ticker", F.col("trade_date").alias("date"), F.col("close").alias("actual")))
 
 
 def align_forecasts(latest: DataFrame, closes: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import evaluation as ev
 from barwise.operators import strategy as st
-from barwise.operators.repair import distinct_bars
 from barwise.sources.tables import daily_bars, forecasts
 
 SUMMARY_COLUMNS = ["ticker", "model", "final_value", "total_return", "num_trades"]
@@ -17,7 +16,7 @@ BEST_BACKTEST_COLUMNS = ["ticker", "model", "final_value", "total_return", "num_
 
 def _aligned(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = ev.latest_forecasts(forecasts(spark, base_dir))
-    closes = ev.known_closes(distinct_bars(daily_bars(spark, base_dir).select("ticker", "trade_date", "close")))
+    closes = ev.known_closes(daily_bars(spark, base_dir))
     return ev.align_forecasts(latest, closes)
 
 

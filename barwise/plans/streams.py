@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators.evaluation import known_closes
-from barwise.operators.repair import distinct_bars
 from barwise.session import new_table_path, write_table
 from barwise.sources.tables import FORECAST_COLUMNS, daily_bars, quote_lines, table_path
 from barwise.streaming import bar_indicators, forecast_scoring, quote_ingest
@@ -30,7 +29,7 @@ def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -
 def run_forecast_scoring(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Score the forecast stream into root; resumes from root's checkpoint."""
     stream = _stream(spark, base_dir, "forecasts").select(*FORECAST_COLUMNS)
-    closes = known_closes(distinct_bars(daily_bars(spark, base_dir).select("ticker", "trade_date", "close")))
+    closes = known_closes(daily_bars(spark, base_dir))
     query = forecast_scoring.start_forecast_scoring(stream, closes, f"{root}/scores", f"{root}/checkpoint")
     query.awaitTermination()
     return forecast_scoring.current_scores(spark, f"{root}/scores")
