@@ -156,3 +156,26 @@ def test_forest_invariants(spark, sf01):
     fit = forest.training_fit(rows, trees).toPandas().set_index("ticker")
     mad = train.groupby("ticker")["target"].apply(lambda s: float(np.mean(np.abs(s - s.mean()))))
     assert ((fit["train_mae"] >= 0) & (fit["train_mae"] <= mad.loc[fit.index] * 1.05)).all()
+
+
+def test_forest_beats_the_mean_on_held_out_rows(spark):
+    # Made up for the test: targets depend on two of the seven features, plus noise.
+    import datetime as dt
+    rng = np.random.default_rng(21)
+    n = 600
+    x = rng.normal(size=(n, 7))
+    y = 100 + 5 * np.sign(x[:, 0]) + 2 * x[:, 4] + rng.normal(scale=0.5, size=n)
+    start = dt.date(2020, 1, 1)
+    rows = [("syn.us", "train" if i < 480 else "test", start + dt.timedelta(days=i),
+             start + dt.timedelta(days=i + 1), float(y[i]), *map(float, x[i])) for i in range(n)]
+    cols = ("ticker string, split string, trade_date date, target_date date, target double, "
+            + ", ".join(f"{c} double" for c in forest.FOREST_FEATURES))
+    df = spark.createDataFrame(rows, cols)
+    trees = forest.fit_forest(df)
+    preds = forest.forest_predictions(df, trees).toPandas()
+    assert len(preds) == 120
+    mse_forest = float(np.mean((preds["actual"] - preds["prediction"]) ** 2))
+    mse_mean = float(np.mean((preds["actual"] - y[:480].mean()) ** 2))
+    assert mse_forest < 0.25 * mse_mean
+    imp = forest.importance(trees).toPandas().set_index("feature")["importance"]
+    assert imp.idxmax() == "ma_7"
