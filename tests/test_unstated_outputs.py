@@ -101,3 +101,15 @@ def test_forecast_comparison_ranks_three_models_per_ticker(spark, sf01):
         best = g.sort_values("mae_rank").iloc[0]
         assert best["mae"] == g["mae"].min()
         assert (g[g["n"] > 0]["mae"] >= 0).all()
+
+
+def test_model_selection_backtest_is_consistent(spark, sf001):
+    rows = models.model_selection_backtest(spark, sf001).toPandas()
+    assert len(rows) == rows["ticker"].nunique() > 0
+    assert set(rows["model"]) <= {"Linear Regression", "Random Forest", "ARIMA"}
+    assert np.allclose(rows["excess_return"], rows["total_return"] - rows["buy_hold_return"])
+    assert np.allclose(rows["total_return"], 100 * (rows["final_value"] - 10000) / 10000)
+    wins = rows["total_return"] > rows["buy_hold_return"]
+    assert (rows.loc[wins, "verdict"] == "outperformance").all()
+    assert (rows.loc[~wins, "verdict"] == "underperformance").all()
+    assert (rows["num_trades"] >= 0).all() and (rows["final_value"] > 0).all()
