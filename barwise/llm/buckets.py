@@ -40,7 +40,7 @@ def deal(at: np.ndarray, arrays: dict[str, np.ndarray]) -> pd.DataFrame:
     order = np.argsort(at, kind="stable")
     at = at[order]
     starts = np.flatnonzero(np.diff(at, prepend=-1))
-    stops = np.append(starts[1:], len(at))
+    stops = np.append(starts[1:], len(at))[:len(starts)]
     columns: dict[str, object] = {"bucket": at[starts]}
     for name, values in arrays.items():
         values, size = values[order], values.dtype.itemsize
