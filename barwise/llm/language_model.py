@@ -28,6 +28,8 @@ from barwise.session import ship_package
 
 END = b" "  # no word holds a space
 UNKNOWN = np.int64(-1)
+# Each bucket of pairs sends a row to each group of word buckets; groups keep these rows few.
+GROUP_BITS = 3
 
 
 def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -214,8 +216,8 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
         stands = np.concatenate([(pairs & np.uint64(0xFFFFFFFF)) << np.uint64(2),
                                  (pairs >> np.uint64(32)) << np.uint64(2) | kinds])
         stands, n = np.unique(stands, return_counts=True)
-        at = np.searchsorted(model.offsets, (stands >> np.uint64(2)).astype(np.int64), side="right") - 1
-        inside = (stands - (model.offsets[at] << 2).astype(np.uint64)).astype("<u4")
+        at = (np.searchsorted(model.offsets, (stands >> np.uint64(2)).astype(np.int64), side="right") - 1) >> GROUP_BITS
+        inside = (stands - (model.offsets[at << GROUP_BITS] << 2).astype(np.uint64)).astype("<u4")
         out = split(at.astype(np.int32), inside, n)
         for k in range(1, 5):
             out[f"n{k}"] = 0
@@ -223,11 +225,13 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
         return out
 
     def keep_stands(group: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(group["bucket"].iloc[0])
+        first = int(group["bucket"].iloc[0]) << GROUP_BITS
+        offsets = 4 * (model.offsets[first:first + (1 << GROUP_BITS) + 1] - model.offsets[first])
         at, n = joined(group, "<u4")
-        values = np.zeros(4 * int(model.offsets[bucket + 1] - model.offsets[bucket]), dtype="<u4")
+        values = np.zeros(offsets[-1], dtype="<u4")
         values[at] = n
-        folder.write("stands", bucket, values)
+        for k, (low, high) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+            folder.write("stands", first + k, values[low:high])
         ends = values[::4]
         own = {f"m{k}": [int(np.count_nonzero(ends == k))] for k in range(1, 5)}
         return pd.DataFrame({f"n{k}": [int(group[f"n{k}"].sum())] for k in range(1, 5)} | own | {
