@@ -6,17 +6,21 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import indicators as ind
 from barwise.operators import repair, stats
-from barwise.operators.panel import PANEL_COLUMNS, prepare_panel as build_panel, trailing_years as cut
+from barwise.operators.panel import (
+    PANEL_COLUMNS, prepare_panel as build_panel, select_tickers, sort_panel as in_order, trailing_years as cut)
 from barwise.session import write_table
 from barwise.sources.tables import daily_bars
 
 AS_OF = "2025-12-31"
 YEARS = 10
+INDEX = "zqi100.idx"
 KEYS = ["ticker", "trade_date"]
 
 
@@ -127,6 +131,20 @@ def prepare_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepared_panel(spark, base_dir)
 
 
+def select_ticker(spark: SparkSession, base_dir: str, ticker: str = INDEX) -> DataFrame:
+    """One ticker's prepared series; if the panel lacks it, the log lists the tickers it has."""
+    series = build_panel(select_tickers(daily_bars(spark, base_dir), [ticker]), AS_OF, YEARS)
+    if series.isEmpty():
+        known = [r["ticker"] for r in list_tickers(spark, base_dir).orderBy("ticker").limit(100).collect()]
+        logging.getLogger(__name__).warning("no ticker %r; the first of those there are: %s", ticker, ", ".join(known))
+    return series
+
+
+def sort_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The repaired panel in order of ticker and trading day."""
+    return in_order(fill_gaps(spark, base_dir))
+
+
 def average_return(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean daily return per ticker."""
     return stats.average_return(_returns(spark, base_dir))
