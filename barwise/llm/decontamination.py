@@ -43,8 +43,9 @@ def shingle_places(docs: DataFrame, shingles: DataFrame, size: int, width: int)
     if known.count() <= MAX_BROADCAST:
         known = F.broadcast(known)
     n = F.size("words")
-    hashes = F.transform(F.sequence(F.lit(1), n - size + 1), lambda at: _hashed("words", at, size))
-    return (docs.filter(n >= size).select("key", "words", F.posexplode(hashes).alias("place", "hash"))
+    hashes = F.when(n >= size, F.transform(F.sequence(F.lit(1), n - size + 1), lambda at: _hashed("words", at, size)))
+    # the outer form, as the plain one adds a filter that hashes everything again
+    return (docs.select("key", "words", F.posexplode_outer(hashes).alias("place", "hash"))
             .join(known, "hash")
             .withColumn("before", F.least("place", F.lit(width - size)))
             .select("key", "hash", (F.col("place") + 1).alias("at"), "before", F.slice(
