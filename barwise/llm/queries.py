@@ -51,8 +51,7 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; a third of the labels is held out."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_on_sample(docs.join(labels, "doc_id").filter(_remainder("doc_id", 3) != 1))
+    model = fit_on_sample(docs.filter(_remainder("doc_id", 3) != 1), _table(spark, folder, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

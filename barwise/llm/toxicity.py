@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.text import plain_words
-from barwise.session import ship_package
+from barwise.session import ship_package, write_table
 
 WINDOW = 64
 STRIDE = 48
@@ -261,17 +262,37 @@ def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     return ToxicityModel(count_evidence(words, labels), network)
 
 
-def fit_on_sample(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic",
-                  per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Train on at most ``per_class`` texts of each label (0 or 1), chosen by a hash of the text.
+def choose_texts(docs: DataFrame, labels: DataFrame, *, id_col: str, text_col: str, label_col: str,
+                 per_class: int) -> DataFrame:
+    """(toxic, text) of at most ``per_class`` different texts of each label, by the least hashes.
 
-    Rows without a label are left out. The sample is collected to the driver.
+    Only ids and hashes are joined with the labels; whole texts are read for the
+    chosen ones alone.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    sample = []
-    for label in (0, 1):
-        own = rows.filter(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(per_class)
-        sample += own.collect()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    joined = texts.select("id", "hash").join(marks.filter(F.col("toxic").isin(0, 1)), "id")
+    different = write_table(joined.groupBy("toxic", "hash").agg(F.min("id").alias("id")), "labelled-texts")
+    least = []
+    for label, n in different.groupBy("toxic").count().collect():
+        # hashes are spread evenly, so this keeps about twice as many rows as the sort needs
+        bound = min(2**63 - 1, 2**65 * per_class // n - 2**63)
+        own = different.filter((F.col("toxic") == label) & (F.col("hash") <= bound))
+        least.append(own.orderBy("hash").limit(per_class))
+    chosen = reduce(DataFrame.unionByName, least, different.limit(0))
+    found = texts.join(F.broadcast(chosen), ["id", "hash"])
+    return found.groupBy("toxic", "hash").agg(F.first("text").alias("text")).orderBy("hash", "toxic")
+
+
+def fit_on_sample(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+    """Train on at most ``per_class`` different texts of each label (0 or 1).
+
+    Texts without a label are left out. The sample is collected to the driver.
+    """
+    sample = choose_texts(docs, labels, id_col=id_col, text_col=text_col, label_col=label_col,
+                          per_class=per_class).collect()
     return fit([r["text"] for r in sample], [r["toxic"] for r in sample])
 
 

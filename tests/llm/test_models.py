@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from barwise.llm.language_model import discounts, score_texts, train
-from barwise.llm.toxicity import Network, fit_on_sample, score_toxicity
+from barwise.llm.toxicity import Network, choose_texts, fit_on_sample, score_toxicity
 from tests.llm.conftest import prose
 
 
@@ -95,11 +95,22 @@ def test_toxicity_on_held_out_texts(spark, docs, no_docs):
             words.insert(rng.randrange(len(words)), "grumph" + rng.choice(["a", "el", "ish", "or"]) + rng.choice("xyz"))
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_on_sample(table.filter("doc_id < 350"))
+    model = fit_on_sample(table.filter("doc_id < 350"), table)
     scores = dict(score_toxicity(table.filter("doc_id >= 350"), model).collect())
     right = sum((s >= 0.7) == (i % 4 == 0) for i, s in scores.items())
     assert right >= 0.95 * len(scores)
     odd = [r["score"] for r in score_toxicity(docs, model).collect()]
     assert all(0 <= s <= 1 for s in odd)
-    alone = fit_on_sample(no_docs.selectExpr("doc_id", "text", "1 AS toxic"))
+    alone = fit_on_sample(no_docs, table)
     assert score_toxicity(docs, alone).filter("score != 0").count() == 0
+
+
+def test_chosen_texts_are_different_and_evenly_labelled(spark):
+    rows = [(i, f"made-up text {i if i % 3 else 0}", i % 2 if i % 5 else None) for i in range(3000)]
+    table = spark.createDataFrame([*rows, rows[1], (None, "no id", 1)], "doc_id long, text string, toxic int")
+    names = {"id_col": "doc_id", "text_col": "text", "label_col": "toxic"}
+    chosen = choose_texts(table, table, per_class=100, **names).collect()
+    assert [sum(r["toxic"] == label for r in chosen) for label in (0, 1)] == [100, 100]
+    pairs = {(t, y) for i, t, y in rows if y is not None}
+    everything = [(r["text"], r["toxic"]) for r in choose_texts(table, table, per_class=5000, **names).collect()]
+    assert len(everything) == len(pairs) and set(everything) == pairs
