@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.operators.indicators import add_indicators
-from barwise.operators.repair import distinct_bars, fill_gaps
+from barwise.operators.repair import distinct_series, fill_gaps
 
 DEFAULT_YEARS = 10
 
@@ -42,7 +42,7 @@ def prepare_panel(bars: DataFrame, as_of: str | dt.date, years: int | None = DEF
     cutoff. Interpolation reads later rows, so repaired values can carry
     information from the future into features.
     """
-    repaired = fill_gaps(distinct_bars(bars))
+    repaired = fill_gaps(distinct_series(bars))
     kept = trailing_years(repaired, as_of, years)
     return add_indicators(kept).select(*PANEL_COLUMNS)
 

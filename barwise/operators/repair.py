@@ -28,6 +28,15 @@ def distinct_bars(bars: DataFrame, key: str = "ticker", order: str = "trade_date
     return bars.dropDuplicates([key, order])
 
 
+def distinct_series(bars: DataFrame, key: str = "ticker", order: str = "trade_date") -> DataFrame:
+    """Like ``distinct_bars``, for a panel with few copies whose series are read next.
+
+    Rows are dealt by series first, so the windows that follow need no
+    further exchange.
+    """
+    return distinct_bars(bars.repartition(key), key, order)
+
+
 def _windows(key: str, order: str):
     up = Window.partitionBy(key).orderBy(F.col(order).asc())
     down = Window.partitionBy(key).orderBy(F.col(order).desc())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import evaluation as ev
 from barwise.operators import strategy as st
@@ -15,9 +16,11 @@ BEST_BACKTEST_COLUMNS = ["ticker", "model", "final_value", "total_return", "num_
 
 
 def _aligned(spark: SparkSession, base_dir: str) -> DataFrame:
-    latest = ev.latest_forecasts(forecasts(spark, base_dir))
-    closes = ev.known_closes(daily_bars(spark, base_dir))
-    return ev.align_forecasts(latest, closes)
+    submitted = forecasts(spark, base_dir)
+    # Literal bounds let the scan of the bars skip all years without forecasts.
+    first, last = submitted.agg(F.min("target_date"), F.max("target_date")).first()
+    bars = daily_bars(spark, base_dir).filter(F.col("trade_date").between(F.lit(first), F.lit(last)))
+    return ev.align_forecasts(ev.latest_forecasts(submitted), ev.known_closes(bars))
 
 
 def _comparison(spark: SparkSession, base_dir: str) -> DataFrame:

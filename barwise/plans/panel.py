@@ -25,7 +25,7 @@ KEYS = ["ticker", "trade_date"]
 
 
 def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return repair.distinct_bars(daily_bars(spark, base_dir))
+    return repair.distinct_series(daily_bars(spark, base_dir))
 
 
 def _returns(spark: SparkSession, base_dir: str) -> DataFrame:
