@@ -115,3 +115,21 @@ def active_tickers_by_month(bars: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
     return (bars.withColumn("month", month_key("trade_date"))
                 .groupBy("month")
                 .agg(F.approx_count_distinct(known, rsd).alias("active_tickers")))
+
+
+def market_beta(returns: DataFrame, index: str) -> DataFrame:
+    """Beta and correlation of each ticker's daily returns with those of an index.
+
+    Days on which either return is missing are left out, and so are tickers with
+    fewer than two days. The index has at most one row per trading day, however
+    many tickers there are, so it is sent to every task.
+    """
+    known = returns.filter(F.col("daily_return").isNotNull())
+    market = known.filter(F.col("ticker") == index).select("trade_date", F.col("daily_return").alias("market"))
+    own, market_return = F.col("daily_return"), F.col("market")
+    varies = {c: F.min(c) != F.max(c) for c in ("daily_return", "market")}
+    return (known.join(F.broadcast(market), "trade_date").groupBy("ticker").agg(
+        F.count("*").alias("n"),
+        F.when(varies["market"], F.try_divide(F.covar_pop(own, market_return), F.var_pop(market_return))).alias("beta"),
+        F.when(varies["market"] & varies["daily_return"], F.corr(own, market_return)).alias("correlation"))
+        .filter("n > 1"))

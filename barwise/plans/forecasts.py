@@ -116,8 +116,10 @@ def first_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backtest of each ticker's lowest-MAE model against buy-and-hold."""
-    aligned = _aligned(spark, base_dir)
-    grid = ev.model_grid(forecasts(spark, base_dir))
-    best = ev.best_model_by_mae(ev.compare_models(grid, ev.forecast_metrics(aligned)))
-    summary = st.run_summary(st.backtest(ev.best_model_predictions(aligned, best)))
+    summary = st.run_summary(st.backtest(best_model_predictions(spark, base_dir)))
     return summary.select(*BEST_BACKTEST_COLUMNS)
+
+
+def strategy_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily value of one portfolio that trades each ticker's lowest-MAE model, against buy-and-hold."""
+    return st.portfolio(st.backtest(best_model_predictions(spark, base_dir)))

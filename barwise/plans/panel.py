@@ -213,3 +213,8 @@ def panel_exploration(spark: SparkSession, base_dir: str) -> DataFrame:
 def head_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preview of the repaired panel: its first 15 rows by ticker and date."""
     return stats.head_panel(repair.fill_gaps(_bars(spark, base_dir))).select(*PANEL_COLUMNS[:8])
+
+
+def market_beta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each ticker's daily returns move with the market index."""
+    return stats.market_beta(_returns(spark, base_dir), INDEX)

@@ -28,6 +28,11 @@ def daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "daily_bars").select(*BAR_COLUMNS)
 
 
+def thin_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars of rarely traded tickers, kept apart from the warehouse panel."""
+    return read_table(spark, base_dir, "thin_bars").select(*BAR_COLUMNS)
+
+
 def forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Submitted next-close predictions, with revisions and repeats."""
     return read_table(spark, base_dir, "forecasts").select(*FORECAST_COLUMNS)
