@@ -122,8 +122,10 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         links = np.unique(np.stack([a, b], axis=1).view(np.int64), axis=0)
         return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 
-    # a small table of fingerprints would otherwise be read, and its balls made, in a few tasks
-    return exchange(prints.repartition(buckets), emit, "bucket int, numbers binary, flips binary", meet, "a long, b long")
+    # A small table of fingerprints would otherwise be read, and its balls made, in a few tasks.
+    # Each task sends a row to every bucket, so there are only as many tasks as batches.
+    tasks = min(buckets, prints.count() // BATCH + 1)
+    return exchange(prints.repartition(tasks), emit, "bucket int, numbers binary, flips binary", meet, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
