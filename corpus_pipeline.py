@@ -26,9 +26,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut repeated chunks of lines out of the texts; a text that they made up entirely goes."""
+    """Cut repeated passages of lines out of the texts; a text that they made up entirely goes."""
     cut = remove_repeated_lines(docs)
-    left = cut.filter((F.col("n_removed_lines") == 0) | (F.trim("text") != ""))
+    left = cut.filter((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
