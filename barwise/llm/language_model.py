@@ -137,7 +137,7 @@ class BigramModel:
         numbers = self.word_numbers(hashes)
         values = self.word_values(numbers)
         starts = np.cumsum(lengths) - lengths
-        base = np.log10((values[:, 0] + 1) / ((self.n_tokens + 1) * (self.n_words + 1)))
+        base = np.log10((values[:, 0] + 1) / (self.n_tokens + self.n_words + 1))
         stands = values[:, 1]
         lower = self.rest / (self.n_words + 1)
         if self.n_pairs:

@@ -54,13 +54,20 @@ def test_language_model_matches_the_plain_one(docs, rows):
         assert (row["n_tokens"], row["train_tokens"]) == (len(own), total)
         assert row["n_known"] == sum(w in counts for w in own)
         assert row["base_score"] == pytest.approx(sum(
-            math.log10((counts[w] + 1) / ((total + 1) * (len(counts) + 1))) for w in own))
+            math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own))
         links = list(zip([b"", *own[:-1]], own, strict=True))
         for link in links:
             known.setdefault(link, math.log10(chance(*link)))
         assert row["score"] == pytest.approx(sum(known[link] for link in links))
 
 
+def test_smoothed_word_frequencies_sum_to_one(spark):
+    model = train(spark.createDataFrame([("some made up words",), ("more words",)], "text string"))
+    texts = ["", "some", "made", "up", "words", "more", "unseen"]
+    end, *others = model.score(texts)["base_score"]
+    assert 10 ** end + sum(10 ** (score - end) for score in others) == pytest.approx(1)
+
+
 def test_a_model_of_nothing_scores_every_text(docs, no_docs):
     scores = score_texts(docs, train(no_docs))
     assert scores.filter("score IS NULL OR isnan(score) OR n_known > 0").count() == 0
