@@ -32,7 +32,8 @@ BANDS = (
     (float("inf"), 0.35, 0.65),
 )
 CHUNK_BYTES = 4096
-BAD_CHUNK_SHARE = 0.5
+# Of 6085 long clean texts, the worst had one chunk in 25 outside the band.
+BAD_CHUNK_SHARE = 0.05
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"

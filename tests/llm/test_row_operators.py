@@ -1,7 +1,9 @@
 """Quality rules, licence scans and packing against plain versions."""
 
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -43,6 +45,18 @@ def test_compression_bands_reject_repetition_and_noise(spark):
     assert not judged[0]["base_failed"]
 
 
+def test_one_bad_passage_rejects_a_long_text(spark):
+    rng = random.Random(6)
+    # made-up words, and made-up encoded and repetitive passages between them
+    long = " ".join("".join(rng.choices(string.ascii_lowercase[:16], k=rng.randint(3, 9))) for _ in range(6000))
+    encoded = "".join(rng.choices(string.ascii_letters + string.digits + "+/", k=10000))
+    texts = [long[:40000], long[:15000] + encoded + long[15000:30000], long[:14000] + "0123456789" * 1200 + long[14000:28000]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
+    judged = docs.select("i", quality_column(F.col("text")).alias("q")).select("i", "q.*").orderBy("i").collect()
+    assert all(0.35 <= r["ratio"] <= 0.65 and not r["base_failed"] for r in judged)
+    assert [r["kept"] for r in judged] == [True, False, False]
+
+
 def test_license_phrases_match_a_search(spark, docs):
     # made-up sentences around real phrases
     made = ["The MIT   License; mit-license! Apache\nLicense", "general public general public license", "mit licenses"]
