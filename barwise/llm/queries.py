@@ -18,6 +18,7 @@ from barwise.llm.language_model import score_texts, train
 from barwise.llm.licenses import license_column
 from barwise.llm.line_dedup import remove_repeated_lines
 from barwise.llm.packing import pack
+from barwise.llm.personal_data import KINDS, find_personal_data
 from barwise.llm.quality import quality_column
 from barwise.llm.simhash import near_duplicates
 from barwise.llm.suffix_dedup import remove_repeated_strings
@@ -115,3 +116,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Cut all but one copy of each repeated chunk out of every document."""
     return remove_repeated_chunks(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document, by its form and by what stands around it."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+
+    found = find_personal_data(_table(spark, folder, "documents")).withColumn("by_form", F.filter("spans", lambda s: s["by_form"]))
+    counts = [F.size(F.filter("by_form", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("by_form")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -9,6 +9,7 @@ keeps its length in bytes.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,3 +48,12 @@ def plain_word_count(text: Column) -> Column:
 def text_hash_column(text: Column) -> Column:
     """A 64-bit hash that tells null, empty and other texts apart."""
     return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is worked out once, however often it is used.
+
+    A column of an earlier select would not do: the optimiser may move it into a
+    lambda, which then works it out again for every element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
