@@ -71,7 +71,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by word counts, repetition and compression."""
     ship_package(spark)
     judged = _table(spark, folder, "documents").select("doc_id", quality_column(F.col("text")).alias("quality"))
-    return judged.select("doc_id", "quality.*")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("doc_id", *(f"quality.{name}" for name in [*counts, "ratio", "bad_chunks", "n_chunks"]))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +111,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model of six sevenths of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     model = train(docs.filter(_remainder("doc_id", 7) != 2))
-    return score_texts(docs, model).withColumn("held_out", _remainder("doc_id", 7) == 2)
+    return score_texts(docs, model).select(
+        "doc_id", (_remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def deduplicated_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +126,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("by_form", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_personal_data(_table(spark, folder, "documents")).withColumn("by_form", F.filter("spans", lambda s: s["by_form"]))
-    counts = [F.size(F.filter("by_form", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("by_form")).cast("binary"), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(counted, KINDS), F.sha2(listed(F.col("by_form")).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
