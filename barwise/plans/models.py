@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.operators import arima, evaluation as ev, features as ft, forest, regression
+from barwise.operators import arima, evaluation as ev, features as ft, forest, regression, unit_root
 from barwise.operators import strategy as st
 from barwise.operators.panel import prepare_panel as build_panel
 from barwise.plans.ingest import merge_deliveries_into_bars
@@ -113,12 +113,12 @@ def _train_closes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def adf_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """ADF statistic and p-value of each ticker's training closes."""
-    return arima.adf_test(_train_closes(spark, base_dir))
+    return unit_root.adf_test(_train_closes(spark, base_dir))
 
 
 def stationarity_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training closes flagged non-stationary when the ADF p-value exceeds 0.05."""
-    return arima.stationarity_flag(arima.adf_test(_train_closes(spark, base_dir)))
+    return unit_root.stationarity_flag(unit_root.adf_test(_train_closes(spark, base_dir)))
 
 
 def _arima_fits(spark: SparkSession, base_dir: str) -> DataFrame:

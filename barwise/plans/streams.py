@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators.evaluation import known_closes
 from barwise.session import new_table_path, write_table
-from barwise.sources.tables import FORECAST_COLUMNS, daily_bars, quote_lines, table_path
+from barwise.sources.tables import FORECAST_COLUMNS, daily_bars, table_path
 from barwise.streaming import bar_indicators, forecast_scoring, quote_ingest
 
 INDICATOR_AS_OF = "2026-12-31"
@@ -35,23 +35,24 @@ def run_forecast_scoring(spark: SparkSession, base_dir: str, root: str) -> DataF
     return forecast_scoring.current_scores(spark, f"{root}/scores")
 
 
-def stream_forecast_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forecast accuracy per ticker and model, maintained from the forecast stream."""
-    return run_forecast_scoring(spark, base_dir, new_table_path(spark, "stream_forecast_scoring"))
+def stream_forecast_scoring(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Forecast accuracy per ticker and model, maintained from the forecast stream; resumes from root."""
+    return run_forecast_scoring(spark, base_dir, root or new_table_path(spark, "stream_forecast_scoring"))
 
 
 def run_quote_ingest(spark: SparkSession, base_dir: str, root: str, on_commit=None) -> None:
-    """Ingest the delivered-file stream into root; resumes from root's checkpoint."""
-    files = quote_ingest.file_stream(spark, f"{base_dir.rstrip('/')}/quote_files*.parquet",
-                                     spark.read.parquet(table_path(base_dir, "quote_files")).schema)
-    query = quote_ingest.start_quote_ingest(files, quote_lines(spark, base_dir), f"{root}/ingest",
-                                            f"{root}/checkpoint", on_commit=on_commit)
+    """Ingest delivered files and their lines into root; resumes from root's checkpoint."""
+    tables = quote_ingest.DeliveryTables(spark, base_dir)
+    query = quote_ingest.start_quote_ingest(tables, f"{root}/ingest", f"{root}/checkpoint", on_commit=on_commit)
     query.awaitTermination()
 
 
-def stream_quote_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The bar panel with every streamed, accepted delivery merged in, written as a table."""
-    root = new_table_path(spark, "stream_quote_ingest")
+def stream_quote_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The bar panel with every streamed, accepted delivery merged in, written as a table.
+
+    A run that is given the root of an earlier one goes on where that stopped.
+    """
+    root = root or new_table_path(spark, "stream_quote_ingest")
     run_quote_ingest(spark, base_dir, root)
     panel = quote_ingest.current_panel(daily_bars(spark, base_dir), spark, f"{root}/ingest")
     return write_table(panel, "streamed_bars")
@@ -66,7 +67,7 @@ def run_bar_indicators(spark: SparkSession, base_dir: str, root: str) -> DataFra
     return keeper.current()
 
 
-def stream_bar_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The indicator panel over warehouse bars and streamed deliveries, written as a table."""
-    root = new_table_path(spark, "stream_bar_indicators")
+def stream_bar_indicators(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The indicator panel over warehouse bars and streamed deliveries, written as a table; resumes from root."""
+    root = root or new_table_path(spark, "stream_bar_indicators")
     return write_table(run_bar_indicators(spark, base_dir, root), "streamed_indicators")

@@ -51,16 +51,16 @@ class IndicatorMaintainer:
         empty = self.spark.createDataFrame([], ACCEPTED_SCHEMA)
         self.committer.write(INITIAL_VERSION, {"panel": _indicators(self.bars, empty, self.as_of, self.years)})
 
-    def on_commit(self, accepted: DataFrame, batch_id: int) -> None:
-        """Recompute the touched tickers with this batch's rows and all committed ones."""
+    def on_commit(self, accepted: DataFrame, judged: DataFrame, batch_id: int) -> None:
+        """Recompute the touched tickers with this batch's rows and all committed ones of other files."""
         version = batch_id + 1
         if self.committer.committed(version):
             return
-        touched = accepted.select("ticker").distinct()
+        touched = judged.select("ticker").distinct()
         # At most TICKER_BUCKETS small ints reach the driver; they prune the log's folders.
-        buckets = [r[0] for r in accepted.select(ticker_bucket()).distinct().collect()]
-        delivered = (delivered_rows(self.spark, self.ingest_root, buckets).unionByName(accepted)
-                     .join(touched, "ticker", "left_semi"))
+        buckets = [r[0] for r in touched.select(ticker_bucket()).distinct().collect()]
+        before = delivered_rows(self.spark, self.ingest_root, buckets).join(judged.select("file_id"), "file_id", "left_anti")
+        delivered = before.unionByName(accepted).join(touched, "ticker", "left_semi")
         bars = self.bars.join(touched, "ticker", "left_semi")
         fresh = _indicators(bars, delivered, self.as_of, self.years)
         self.committer.write(version, {"panel": fresh, "touched": touched})

@@ -1,12 +1,15 @@
 """Continuous ingest of delivered quote files into the bar panel.
 
-The stream reads quote_files rows (file metadata) as deliveries arrive. For
-each micro-batch the file contents are read from quote_lines for just those
-files, parsed and validated with the same operators as the batch ingest,
-and the accepted rows and the quarantine list are committed once per batch
-id. The merged panel is the warehouse panel with every committed delivery
-upserted; the merge ranks rows by (delivered_at, file_id), so the result
-does not depend on arrival order, batching or restarts.
+Two tables grow as deliveries arrive: the list of files and the files' lines. Either can
+come first, and a file's lines can come in several parts. Both are read as streams, which
+say which files have changed. These are judged again from all that is there of them,
+with the same operators as the batch ingest, and accepted rows and verdicts are
+committed once per batch id. Of each file the newest verdict counts. A file whose lines or
+list entry are still missing contributes nothing until they arrive.
+
+The merged panel is the warehouse panel with every accepted file upserted; the merge ranks
+rows by (delivered_at, file_id), so the result does not depend on arrival order,
+batching or restarts.
 
 Note: a table format with MERGE support (Delta Lake, Iceberg) would let
 each batch upsert only the touched (ticker, day) rows in place; with plain
@@ -24,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barwise.operators.merge import merge_deliveries
 from barwise.operators.repair import distinct_bars
 from barwise.sources import quotes
+from barwise.sources.tables import table_path
 from barwise.streaming.commits import BatchCommitter
 
 ACCEPTED_SCHEMA = ("file_id bigint, ticker string, trade_date date, open double, high double, low double, "
@@ -38,65 +42,91 @@ def ticker_bucket(col: str = "ticker"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(TICKER_BUCKETS)).cast("int")
 
 
-def ingest_batch(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows and rejected files for one batch of delivered files."""
-    batch_lines = lines.join(files.select("file_id"), "file_id", "left_semi")
-    accepted, rejected, _ = quotes.ingest(files, batch_lines)
-    return accepted, rejected
+class DeliveryTables:
+    """The growing tables of files and their lines, under a folder, as streams and as they are now."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.spark, self.base = spark, base_dir.rstrip("/")
+        self.schemas = {name: spark.read.parquet(table_path(base_dir, name)).schema for name in ("quote_files", "quote_lines")}
+
+    def _path(self, name: str) -> str:
+        return f"{self.base}/{name}*.parquet"
+
+    def changed_files(self, max_files: int = 1) -> DataFrame:
+        """A stream of the ids of files that have a new list entry or new lines."""
+        files, lines = (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+                        .parquet(self._path(name)).select(F.col("file_id").cast("bigint")) for name, schema in self.schemas.items())
+        return files.unionByName(lines)
+
+    def _rows(self, name: str, ids: DataFrame, span: tuple[int, int], key: list[str]) -> DataFrame:
+        # ids rise with time, so their span lets the scan skip most of an older table
+        there = self.spark.read.schema(self.schemas[name]).parquet(self._path(name)).filter(F.col("file_id").between(*span))
+        return there.join(ids, "file_id", "left_semi").dropDuplicates(key)
+
+    def contents(self, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """List entries and lines that are there now of the files with these ids; what was sent twice counts once."""
+        span = ids.agg(F.min("file_id"), F.max("file_id")).first()
+        files = self._rows("quote_files", ids, span, ["file_id"])
+        return (files.withColumn("delivered_at", F.col("delivered_at").cast("timestamp")),
+                self._rows("quote_lines", ids, span, ["file_id", "line_no"]))
 
 
-def start_quote_ingest(file_stream: DataFrame, lines: DataFrame, out_root: str, checkpoint: str,
-                       on_commit: Callable[[DataFrame, int], None] | None = None,
+def start_quote_ingest(tables: DeliveryTables, out_root: str, checkpoint: str,
+                       on_commit: Callable[[DataFrame, DataFrame, int], None] | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; committed batches land under out_root.
 
-    on_commit(accepted_rows, batch_id) runs after a batch's rows are
-    committed, for downstream incremental work.
+    on_commit(accepted_rows, judged, batch_id) runs before a batch's rows are committed, for
+    downstream incremental work; judged holds the file_id and ticker of every file in the batch.
     """
-    committer = BatchCommitter(file_stream.sparkSession, out_root)
+    committer = BatchCommitter(tables.spark, out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if committer.committed(batch_id):
             return
-        accepted, rejected = ingest_batch(batch, lines)
-        # A micro-batch's rows are read by the downstream step and by the
-        # commit; keep them for the batch instead of parsing the files again.
-        accepted = accepted.persist()
+        ids = batch.filter("file_id IS NOT NULL").distinct().persist()
         try:
+            if ids.isEmpty():
+                return
+            files, lines = tables.contents(ids)
+            # A micro-batch's rows are read by the downstream step and by the
+            # commit; keep them for the batch instead of parsing the files again.
+            accepted, rejected, _ = quotes.ingest(files, lines)
+            accepted = accepted.persist()
+            judged = files.select("file_id", quotes.ticker_from_path("path").alias("ticker"))
             if on_commit is not None:
-                on_commit(accepted, batch_id)
+                on_commit(accepted, judged, batch_id)
             committer.write(batch_id, {"delivered": accepted.withColumn("bucket", ticker_bucket()),
-                                       "quarantine": rejected},
+                                       "quarantine": rejected, "judged": judged.select("file_id")},
                             partition_by={"delivered": ["bucket"]})
-        finally:
             accepted.unpersist()
+        finally:
+            ids.unpersist()
 
-    writer = file_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = tables.changed_files().writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _newest(committer: BatchCommitter, name: str, schema: str) -> DataFrame:
+    """A table's rows from the batch that judged their file last."""
+    last = committer.read("judged", "file_id bigint").groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+    return committer.read(name, schema).join(last, ["file_id", "batch_id"], "left_semi").drop("batch_id")
+
+
 def delivered_rows(spark: SparkSession, out_root: str, buckets: list[int] | None = None) -> DataFrame:
     """Every committed accepted row, or only those of the given ticker buckets."""
-    rows = BatchCommitter(spark, out_root).read("delivered", ACCEPTED_SCHEMA + ", bucket int")
+    rows = _newest(BatchCommitter(spark, out_root), "delivered", ACCEPTED_SCHEMA + ", bucket int")
     if buckets is not None:
         rows = rows.filter(F.col("bucket").isin(buckets))
-    return rows.drop("batch_id", "bucket")
+    return rows.drop("bucket")
 
 
 def quarantined_files(spark: SparkSession, out_root: str) -> DataFrame:
     """Every committed rejected file with its reason."""
-    return BatchCommitter(spark, out_root).read("quarantine", REJECTED_SCHEMA).drop("batch_id")
+    return _newest(BatchCommitter(spark, out_root), "quarantine", REJECTED_SCHEMA)
 
 
 def current_panel(bars: DataFrame, spark: SparkSession, out_root: str) -> DataFrame:
     """The warehouse panel with every committed delivery upserted."""
     return merge_deliveries(distinct_bars(bars), delivered_rows(spark, out_root))
-
-
-def file_stream(spark: SparkSession, glob: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream of quote_files rows from Parquet files matching glob, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-                 .option("latestFirst", "false").parquet(glob)
-                 .select("file_id", "delivery_id", "path", "feed", "delivered_at")
-                 .withColumn("file_id", F.col("file_id").cast("bigint")))

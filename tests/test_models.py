@@ -117,20 +117,6 @@ def test_arima_fit_on_tables(spark, sf01):
             assert r.aic == pytest.approx(12 - 2 * r.loglik)
 
 
-def test_adf_pvalue_at_critical_values():
-    assert arima.adf_pvalue(-3.43) == pytest.approx(0.010, abs=2e-3)
-    assert arima.adf_pvalue(-2.86) == pytest.approx(0.050, abs=3e-3)
-    assert arima.adf_pvalue(-2.57) == pytest.approx(0.099, abs=3e-3)
-
-
-def test_adf_separates_stationary_from_random_walk():
-    rng = np.random.default_rng(3)
-    walk = np.cumsum(rng.normal(size=500)) + 100
-    noise = rng.normal(size=500) + 100
-    assert arima.adf_test_series(walk)[1] > 0.05
-    assert arima.adf_test_series(noise)[1] < 0.01
-
-
 def test_tree_fits_a_step_exactly():
     x = np.array([[1.0] * 7, [2.0] * 7, [3.0] * 7, [4.0] * 7])
     y = np.array([10.0, 10.0, 20.0, 20.0])

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from barwise.operators.panel import prepare_panel
 from barwise.plans import forecasts, ingest, streams
+from barwise.streaming import quote_ingest
 from tests.oracle import assert_same_rows
 
 PIECES = 4
@@ -58,24 +59,41 @@ def test_forecast_scoring_survives_restart(spark, sf01):
     assert_same_rows(got, expected, ["ticker", "model"], rel=1e-9)
 
 
-def _staged_quotes(spark, sf01):
-    return _staged(sf01, "quote_files", "delivered_at", ["daily_bars", "quote_lines"])
+def _staged_quotes(sf01):
+    """A folder without deliveries, and what arrives before each of three runs.
+
+    Some lines come before their file is listed, some with it and some after it, a few files'
+    lines come in two parts, and one piece of either table is sent twice.
+    """
+    folder, files = _staged(sf01, "quote_files", "delivered_at", ["daily_bars"])
+    lines = pq.read_table(os.path.join(sf01, "quote_lines.parquet"))
+    own = os.path.join(folder, "quote_lines.parquet")
+    pq.write_table(lines.slice(0, 0), own)
+    os.utime(own, (1_600_000_000, 1_600_000_000))
+    part = pc.if_else(pc.equal(pc.bit_wise_and(lines["file_id"], 7), 3), pc.cast(pc.bit_wise_and(lines["line_no"], 1), "int64"),
+                      pc.bit_wise_and(lines["file_id"], 3))
+    lines = [lines.filter(pc.equal(part, i)) for i in range(4)]
+    runs = [([files[0], files[1]], lines[:1]), ([files[2]], [lines[1], lines[1], lines[2]]), (files[3:], lines[3:])]
+    return folder, runs
+
+
+def _arrive(folder, run, i):
+    for k, part in enumerate(run[0]):
+        _write_piece(part, folder, "quote_files", 10 * i + k)
+    for k, part in enumerate(run[1]):
+        _write_piece(part, folder, "quote_lines", 10 * i + k)
 
 
-def test_quote_ingest_survives_restart(spark, sf01):
-    folder, parts = _staged_quotes(spark, sf01)
+def test_quote_ingest_survives_restarts_and_any_order(spark, sf01):
+    folder, runs = _staged_quotes(sf01)
     root = tempfile.mkdtemp(prefix="run-ingest-")
-    for i, part in enumerate(parts[:2]):
-        _write_piece(part, folder, "quote_files", i)
-    streams.run_quote_ingest(spark, folder, root)
-    for i, part in enumerate(parts[2:], start=2):
-        _write_piece(part, folder, "quote_files", i)
-    streams.run_quote_ingest(spark, folder, root)
-    from barwise.sources.tables import daily_bars
-    from barwise.streaming import quote_ingest
-    got = quote_ingest.current_panel(daily_bars(spark, folder), spark, f"{root}/ingest")
+    for i, run in enumerate(runs):
+        _arrive(folder, run, i)
+        got = streams.stream_quote_ingest(spark, folder, root)
     expected = ingest.merged_panel(spark, sf01).toPandas()
     assert_same_rows(got, expected, ["ticker", "trade_date"])
+    rejected = {(r["file_id"], r["reason"]) for r in quote_ingest.quarantined_files(spark, f"{root}/ingest").collect()}
+    assert rejected == {(r["file_id"], r["reason"]) for r in ingest.rejected_quote_files(spark, sf01).collect()}
 
 
 def test_replayed_batch_is_not_written_twice(spark, sf01):
@@ -89,14 +107,11 @@ def test_replayed_batch_is_not_written_twice(spark, sf01):
 
 
 def test_bar_indicators_survive_restart(spark, sf01):
-    folder, parts = _staged_quotes(spark, sf01)
+    folder, runs = _staged_quotes(sf01)
     root = tempfile.mkdtemp(prefix="run-ind-")
-    for i, part in enumerate(parts[:2]):
-        _write_piece(part, folder, "quote_files", i)
-    streams.run_bar_indicators(spark, folder, root)
-    for i, part in enumerate(parts[2:], start=2):
-        _write_piece(part, folder, "quote_files", i)
-    got = streams.run_bar_indicators(spark, folder, root)
+    for i, run in enumerate(runs):
+        _arrive(folder, run, i)
+        got = streams.run_bar_indicators(spark, folder, root)
     merged = ingest.merged_panel(spark, sf01).drop("file_id")
     expected = (prepare_panel(merged, streams.INDICATOR_AS_OF, streams.INDICATOR_YEARS)
                 .select(*got.columns).toPandas())
