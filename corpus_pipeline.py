@@ -27,8 +27,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut repeated passages of lines out of the texts; a text that they made up entirely goes."""
-    cut = remove_repeated_lines(docs)
-    left = cut.filter((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    cut = remove_repeated_lines(docs.select("doc_id", "text", others.alias("others")))
+    left = cut.filter((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select("text", "others.*")
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
