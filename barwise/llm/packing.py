@@ -12,6 +12,7 @@ remembered in a bounded table.
 from __future__ import annotations
 
 import json
+import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -29,7 +30,7 @@ WINDOW = 2048
 OPEN_WINDOWS = 16
 MIN_PIECE = 32
 END_ID = 1
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_200_000
 MERGED_PARTITIONS = 64
 BATCH = 500
 
@@ -37,20 +38,20 @@ BATCH = 500
 class WordTokenizer:
     """Token ids of whole texts, for byte-level word-piece tokenizers that never join across spaces.
 
-    Each distinct word is tokenized once. Words of Latin letters need no Unicode
-    normalisation: the file's own split pattern and merges give their ids. Other
-    words go through the whole tokenizer, with a separator between them whose
-    single id cuts the result.
+    A word is tokenized when it first comes and then remembered. Words of Latin letters need
+    no Unicode normalisation: the file's own split pattern and merges give their
+    ids. Other words go through the whole tokenizer, with a separator between them whose
+    single id cuts the result. The tokenizer's special tokens are cut out of the texts first.
+    When too many words are known, those that have not come for long are forgotten.
     """
 
     SEPARATOR = ";"
     LATIN_END = "\u0250"
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(self.tokenizer.to_str())
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         self.cut = model["vocab"][self.SEPARATOR + suffix]
@@ -65,7 +66,10 @@ class WordTokenizer:
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: 256 + n for n, b in enumerate(others) if b != 32}
-        self.known: dict[str, bytes] = {"": b""}
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.always = {"": b""} | {token: i.to_bytes(4, "little") for token, i in special.items()}
+        self.known, self.older, self.limit = dict(self.always), {}, known_words // 2
 
     def _keep(self, words: list[str], ids: list[int], ends: np.ndarray, skip: int) -> None:
         """Remember each word's ids; ``ends`` has the index after each, ``skip`` ids lie between."""
@@ -73,12 +77,29 @@ class WordTokenizer:
         starts = [0, *(n + 4 * skip for n in stops[:-1])]
         self.known.update((w, raw[a:b]) for w, a, b in zip(words, starts, stops, strict=True))
 
+    def _pieces(self, word: str) -> list[str]:
+        """What a word is cut into; mostly one run of letters and one of punctuation."""
+        word = word.lower()
+        letters = word.rstrip(string.punctuation)
+        if letters.isalpha():
+            return [letters, word[len(letters):]]
+        return self.pieces.findall(word)
+
     def _learn_latin(self, words: list[str]) -> None:
-        split = [self.pieces.findall(w.lower()) for w in words]
-        text = " ".join(chain.from_iterable(split)).encode().decode("latin-1").translate(self.letters)
-        ids = self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        after_piece = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
-        self._keep(words, ids, after_piece[np.cumsum([len(own) for own in split])], 0)
+        """Learn words of Latin letters from their pieces, each of which is a word of its own."""
+        split = [self._pieces(word) for word in words]
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        # printable ASCII characters stand for themselves
+        plain = [piece for piece in new if piece.isascii() and piece.isprintable()]
+        others = [piece for piece in new if not (piece.isascii() and piece.isprintable())]
+        for pieces, text in ((plain, " ".join(plain)),
+                             (others, " ".join(others).encode().decode("latin-1").translate(self.letters))):
+            if pieces:
+                ids = self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids
+                self._keep(pieces, ids, np.flatnonzero(self.ends[ids]) + 1, 0)
+        known = self.known
+        for word, pieces in zip(words, split, strict=True):
+            known[word] = known[pieces[0]] + known[pieces[1]] if len(pieces) == 2 else b"".join([known[p] for p in pieces])
 
     def _learn_any(self, words: list[str]) -> None:
         encode = self.tokenizer.encode_batch_fast
@@ -90,22 +111,40 @@ class WordTokenizer:
             each = encode(words, add_special_tokens=False)
             self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, each, strict=True))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new: set[str] = set()
-        for words in split:
-            new.update(set(words).difference(self.known))
-        if new and len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {"": b""}
-            new = {w for words in split for w in words if w}
-        latin = [w for w in new if max(w) < self.LATIN_END]
-        others = [w for w in new if max(w) >= self.LATIN_END]
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) + len(words) > self.limit:
+            self.known, self.older = dict(self.always), self.known
+        latin, others = [], []
+        for word in words:
+            ids = self.older.get(word)
+            if ids is not None:
+                self.known[word] = ids
+            else:
+                (latin if word.isascii() or max(word) < self.LATIN_END else others).append(word)
         if latin:
             self._learn_latin(latin)
         if others:
             self._learn_any(others)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _words(self, text: str | None) -> list[str]:
+        text = (text or "").replace("\n", " ")
+        if self.special is None or not self.special.search(text):
+            return text.split(" ")
+        parts = self.special.split(text)
+        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else part.split(" "))]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
+        split = [self._words(text) for text in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        missing = [i for i, ids in enumerate(found) if None in ids]
+        new = {word for i in missing for word, ids in zip(split[i], found[i], strict=True) if ids is None}
+        if new:
+            self._learn(new)
+            look_up = self.known.__getitem__
+            for i in missing:
+                found[i] = [look_up(word) if ids is None else ids for word, ids in zip(split[i], found[i], strict=True)]
+        return [b"".join(ids) for ids in found]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}

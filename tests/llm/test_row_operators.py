@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barwise.llm.licenses import TEMPLATES, LicenseScanner, SuffixAutomaton, license_column
-from barwise.llm.packing import pack, word_tokenizer
+from barwise.llm.packing import WordTokenizer, pack
 from barwise.llm.quality import quality_column
 
 
@@ -100,7 +101,7 @@ def test_packed_pieces_restore_every_document(docs, rows):
         pytest.skip("TOKENIZER_DIR is not set")
     path = os.path.join(folder, "word_bpe_49k.json")
     pieces = pack(docs, path, window=256, open_windows=4, min_piece=16).collect()
-    library = word_tokenizer(path).tokenizer
+    library = Tokenizer.from_file(path)
     texts = dict(rows)
     wanted = Counter((i, tuple([*library.encode(t or "", add_special_tokens=False).ids, 1])) for i, t in rows)
     by_doc, by_sequence = {}, {}
