@@ -243,9 +243,10 @@ def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(None, None, float(labels.max(initial=0)))
     words = [plain_words(t) for t in texts]
-    fold = np.arange(len(words)) % FOLDS
+    folds = min(FOLDS, len(words))
+    fold = np.arange(len(words)) % folds
     inputs, sizes, targets = [], [], []
-    for own in range(FOLDS):  # each fold is fitted with the others' evidence
+    for own in range(folds):  # each fold is fitted with the others' evidence
         counted = fold != own
         model = ToxicityModel(count_evidence([w for w, c in zip(words, counted, strict=True) if c], labels[counted]), None)
         rows, starts, lengths, owners = model.window_inputs([w for w, c in zip(words, counted, strict=True) if not c])

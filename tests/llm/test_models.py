@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from barwise.llm.language_model import discounts, score_texts, train
-from barwise.llm.toxicity import Network, choose_texts, fit_on_sample, score_toxicity
+from barwise.llm.toxicity import Network, choose_texts, fit, fit_on_sample, score_toxicity
 from tests.llm.conftest import prose
 
 
@@ -121,3 +121,10 @@ def test_chosen_texts_are_different_and_evenly_labelled(spark):
     pairs = {(t, y) for i, t, y in rows if y is not None}
     everything = [(r["text"], r["toxic"]) for r in choose_texts(table, table, per_class=5000, **names).collect()]
     assert len(everything) == len(pairs) and set(everything) == pairs
+
+
+@pytest.mark.parametrize("n", range(1, 6))
+def test_few_labelled_texts_are_enough_for_scores(n):
+    # made-up texts; the first is labelled toxic
+    model = fit(["you vile fool", "a nice day", "some rain", "", None][:n], [1, 0, 0, 0, 0][:n])
+    assert all(0 <= x <= 1 for x in model.score(["you vile fool", "a nice day", "", None]))
