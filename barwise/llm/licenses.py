@@ -26,7 +26,6 @@ PHRASES = {
 
 # Published notices and permission texts, with their labels.
 TEMPLATES = (
-    ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files (the \"Software\"), to deal in the Software without "
             "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
@@ -34,13 +33,11 @@ TEMPLATES = (
             "Software is furnished to do so, subject to the following conditions: The above copyright "
             "notice and this permission notice shall be included in all copies or substantial portions of "
             "the Software."),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                "except in compliance with the License. You may obtain a copy of the License at "
                "http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to "
                "in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
                "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
             "GNU General Public License as published by the Free Software Foundation, either version 3 of "
             "the License, or (at your option) any later version. This program is distributed in the hope "
@@ -52,6 +49,28 @@ TEMPLATES = (
             "in binary form must reproduce the above copyright notice, this list of conditions and the "
             "following disclaimer in the documentation and/or other materials provided with the "
             "distribution."),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+             "GNU Lesser General Public License as published by the Free Software Foundation; either version "
+             "2.1 of the License, or (at your option) any later version. This library is distributed in the "
+             "hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+             "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+            "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+            "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+            "in all copies."),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the "
+             "authors be held liable for any damages arising from the use of this software. Permission is "
+             "granted to anyone to use this software for any purpose, including commercial applications, and "
+             "to alter it and redistribute it freely, subject to the following restrictions"),
+    ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to "
+                  "copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+                  "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by "
+                  "any means."),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of "
+              "the software and accompanying documentation covered by this license (the \"Software\") to use, "
+              "reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative "
+              "works of the Software, and to permit third-parties to whom the Software is furnished to do so"),
 )
 MIN_RUN = 4
 MAX_GAP = 8
@@ -170,6 +189,15 @@ class LicenseScanner:
         return [(self.labels[n], first, end - first, len(covered) / len(self.words[n]))
                 for n, own in chains.items() for first, end, covered in own]
 
+    def best_labels(self, spans: list[tuple[str, int, int, float]]) -> set[str]:
+        """Labels of well covered templates, where no other template covers the same words better.
+
+        Licences share sentences, so a text can hold half of one that it isn't under.
+        """
+        well = [span for span in spans if span[3] >= self.min_cover]
+        return {label for label, first, size, cover in well if not any(
+            cover < other[3] and first < other[1] + other[2] and other[1] < first + size for other in well)}
+
     @staticmethod
     def _find(words: list[bytes], run: list[bytes]) -> int:
         return next((i for i in range(len(words) - len(run) + 1) if words[i:i + len(run)] == run), -1)
@@ -180,7 +208,7 @@ class LicenseScanner:
         base = self.base(words)
         spans = self.spans(words)
         named = {label for _, label in base}
-        found = named | {label for label, _, _, cover in spans if cover >= self.min_cover}
+        found = named | self.best_labels(spans)
         places = [at for at, _ in base]
         return (len(words), len(base), min(places, default=None), max(places, default=None),
                 ",".join(sorted(named)), ",".join(sorted(found)),
@@ -194,7 +222,10 @@ def scanner() -> LicenseScanner:
 
 
 def license_column(text: Column) -> Column:
-    """A struct of counts, labels, score and matched spans for each text."""
+    """A struct of counts, labels, score and matched spans for each text.
+
+    A null or empty text has counts and a score of zero, no places, and empty labels and spans.
+    """
     names = [field.split()[0] for field in SCHEMA.split(", ")]
 
     @F.pandas_udf(SCHEMA)

@@ -89,10 +89,33 @@ def test_automaton_finds_longest_runs():
     assert runs == longest
 
 
-def test_full_license_text_is_covered_despite_an_edit():
-    text = TEMPLATES[1][1].replace("publish", "print")
-    row = LicenseScanner().scan(f"Some words before. {text} And after.")
-    assert row[5] == "mit" and row[4] == "" and 0.9 < row[6] < 1
+@pytest.mark.parametrize("number", range(len(TEMPLATES)))
+def test_edited_license_texts_get_their_own_label_only(number):
+    label, text = TEMPLATES[number]
+    words = text.split()
+    words[len(words) // 3] = "otherwise"
+    row = LicenseScanner().scan(f"Some words before. {' '.join(words)} And after.")
+    assert set(row[5].split(",")) - set(row[4].split(",")) == {label} - set(row[4].split(","))
+    assert 0.7 < row[6] < 1
+
+
+def test_sentences_of_other_licenses_get_no_label():
+    # made-up notices that only sound like those of known licences
+    for text in ("This work is licensed under the Creative Commons Attribution 4.0 licence.", "Released under the MIT Press imprint.",
+                 "Licensed under the Apache Foundation rules.", "You can redistribute it and/or modify it under the terms of our contract."):
+        assert LicenseScanner().scan(text)[4:6] == ("", "")
+
+
+def test_labels_and_scores_follow_plain_coverage():
+    """A template's score is the share of its words in runs that the text holds too."""
+    rng = random.Random(9)
+    for label, text in TEMPLATES:
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        for kept in (0.3, 0.6, 0.9):
+            cut = words[:int(len(words) * kept)]
+            row = LicenseScanner(templates=((label, text),), phrases={}).scan(" ".join([rng.choice(["xx", "yy"]), *cut, "zz"]))
+            assert row[6] == pytest.approx(len(cut) / len(words), abs=0.12)
+            assert row[5] == (label if row[6] >= 0.5 else "")
 
 
 def test_packed_pieces_restore_every_document(docs, rows):
