@@ -34,29 +34,30 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` that no two rows share; ids may be missing or repeated.
+    """(row, row_key): each document whole, and a number that no two rows share; ids may be missing or repeated.
 
     The table is written, as the numbers could otherwise differ each time they are worked out.
     """
-    return write_table(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    return write_table(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_key")),
+                       "keyed-documents")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the least id, or any if none has an id."""
     keyed = with_row_keys(docs)
     # rows without an id come last
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    groups = near_duplicates(keyed.select(order.alias("place"), "text"), id_col="place")
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "row_key")
+    groups = near_duplicates(keyed.select(order.alias("place"), "row.text"), id_col="place")
     first = groups.filter("place.row_key = component_id.row_key").select("place.row_key")
-    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
+    return keyed.join(first, "row_key", "left_semi").select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     keyed = with_row_keys(docs)
-    found = find_contamination(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
+    found = find_contamination(keyed.select("row_key", "row.text"), spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
     dirty = found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("row_key")
-    return keyed.join(dirty, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(dirty, "row_key", "left_anti").select("row.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
