@@ -17,6 +17,8 @@ from barwise.session import write_table
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
+# Longer texts are searched in parts, as every place in a text carries the words of its part.
+PART_WORDS = 1000
 # Shingles sent to every task: at most 8 bytes each, and a hash table of about four times that.
 MAX_BROADCAST = 1_000_000
 
@@ -33,6 +35,15 @@ def item_windows(benchmark: DataFrame, item_col: str, text_col: str, width: int)
             .select("item", F.slice("words", F.col("first"), F.least("n", F.lit(width))).alias("window")).distinct())
 
 
+def _parts(docs: DataFrame, width: int) -> DataFrame:
+    """(key, start, lead, words): parts of the texts, with ``lead`` words before word ``start`` and some after the part."""
+    lead = F.least("start", F.lit(width))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PART_WORDS))
+    return docs.select("key", "words", F.explode_outer(starts).alias("start")).select(
+        "key", "start", lead.alias("lead"),
+        F.slice("words", F.col("start") - lead + 1, lead + PART_WORDS + 2 * width).alias("words"))
+
+
 def shingle_places(docs: DataFrame, shingles: DataFrame, size: int, width: int) -> DataFrame:
     """Places in documents where one of the shingles of ``size`` words stands.
 
@@ -42,14 +53,17 @@ def shingle_places(docs: DataFrame, shingles: DataFrame, size: int, width: int)
     known = shingles.filter(F.col("size") == size).select("hash").distinct()
     if known.count() <= MAX_BROADCAST:
         known = F.broadcast(known)
-    n = F.size("words")
-    hashes = F.when(n >= size, F.transform(F.sequence(F.lit(1), n - size + 1), lambda at: _hashed("words", at, size)))
+    # the last place of the part where a shingle has room
+    last = F.least(F.col("lead") + PART_WORDS, F.size("words") - size + 1)
+    hashes = F.when(last > F.col("lead"), F.transform(F.sequence(F.col("lead") + 1, last), lambda at: _hashed("words", at, size)))
     # the outer form, as the plain one adds a filter that hashes everything again
-    return (docs.select("key", "words", F.posexplode_outer(hashes).alias("place", "hash"))
+    return (_parts(docs, width).select("key", "start", "lead", "words", F.posexplode_outer(hashes).alias("place", "hash"))
             .join(known, "hash")
-            .withColumn("before", F.least("place", F.lit(width - size)))
-            .select("key", "hash", (F.col("place") + 1).alias("at"), "before", F.slice(
-                "words", F.col("place") - F.col("before") + 1, F.col("before") + width).alias("around")))
+            .withColumn("at", F.col("start") + F.col("place") + 1)
+            .withColumn("here", F.col("lead") + F.col("place"))
+            .withColumn("before", F.least("here", F.lit(width - size)))
+            .select("key", "hash", "at", "before", F.slice(
+                "words", F.col("here") - F.col("before") + 1, F.col("before") + width).alias("around")))
 
 
 def window_places(docs: DataFrame, windows: DataFrame, width: int, shingle_words: int) -> DataFrame:
