@@ -57,7 +57,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     keyed = with_row_keys(docs)
     found = find_contamination(keyed.select("row_key", "row.text"), spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
     dirty = found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("row_key")
-    return keyed.join(dirty, "row_key", "left_anti").select("row.*")
+    # the rows to drop grow with the documents, so they are never sent to all tasks
+    return keyed.join(dirty.hint("merge"), "row_key", "left_anti").select("row.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
