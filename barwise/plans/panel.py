@@ -15,7 +15,7 @@ from barwise.operators import indicators as ind
 from barwise.operators import repair, stats
 from barwise.operators.panel import (
     PANEL_COLUMNS, prepare_panel as build_panel, select_tickers, sort_panel as in_order, trailing_years as cut)
-from barwise.session import write_table
+from barwise.session import new_table_path, write_table
 from barwise.sources.tables import daily_bars
 
 AS_OF = "2025-12-31"
@@ -132,11 +132,12 @@ def prepare_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_ticker(spark: SparkSession, base_dir: str, ticker: str = INDEX) -> DataFrame:
-    """One ticker's prepared series; if the panel lacks it, the log lists the tickers it has."""
+    """One ticker's prepared series; if the panel lacks it, the tickers it has are written as a table that the log names."""
     series = build_panel(select_tickers(daily_bars(spark, base_dir), [ticker]), AS_OF, YEARS)
     if series.isEmpty():
-        known = [r["ticker"] for r in list_tickers(spark, base_dir).orderBy("ticker").limit(100).collect()]
-        logging.getLogger(__name__).warning("no ticker %r; the first of those there are: %s", ticker, ", ".join(known))
+        path = new_table_path(spark, "available-tickers")
+        write_table(list_tickers(spark, base_dir).orderBy("ticker"), "available-tickers", path)
+        logging.getLogger(__name__).warning("no ticker %r; those there are: %s", ticker, path)
     return series
 
 

@@ -56,3 +56,11 @@ def test_select_and_sort_panel(spark, sf01):
     keys = [(r.ticker, r.trade_date) for r in picked]
     assert keys == sorted(keys)
     assert len(picked) == bars.filter(bars.ticker.isin(some)).count()
+
+
+def test_a_missing_ticker_lists_all_others(spark, sf001, caplog):
+    from barwise.plans import panel
+    with caplog.at_level("WARNING"):
+        assert panel.select_ticker(spark, sf001, "ZQI100.IDX").count() == 0
+    listed = spark.read.parquet(caplog.records[-1].args[1])
+    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, panel.list_tickers(spark, sf001).collect()))
