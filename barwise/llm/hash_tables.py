@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -77,6 +78,26 @@ class ArrayFolder:
             self.opened[name, bucket] = values
         return self.opened[name, bucket]
 
+    def write_counts(self, name: str, bucket: int, columns: list[np.ndarray]) -> None:
+        """Write columns of equal length, each in as few bytes a number as its largest one needs."""
+        widths = [np.min_scalar_type(int(x.max(initial=0))).itemsize for x in columns]
+        parts = [np.array([len(columns[0]), *widths], dtype="<u8").tobytes()]
+        for values, width in zip(columns, widths, strict=True):
+            parts += [values.astype(f"<u{width}").tobytes(), b"\0" * (-len(values) * width % 8)]
+        self.write(name, bucket, np.frombuffer(b"".join(parts), dtype="u1"))
+
+    def read_counts(self, name: str, bucket: int, n_columns: int) -> list[np.ndarray]:
+        """The columns that ``write_counts`` wrote; those of a missing file are empty."""
+        raw = self.read(name, bucket, "u1")
+        if not len(raw):
+            return [np.zeros(0, dtype="<u8")] * n_columns
+        at, columns = 8 * (n_columns + 1), []
+        n, *widths = np.asarray(raw[:at]).view("<u8").tolist()
+        for width in widths:
+            columns.append(np.asarray(raw[at:at + n * width]).view(f"<u{width}"))
+            at += n * width + -n * width % 8
+        return columns
+
     def look_up(self, buckets: np.ndarray, function: Callable[[int, slice], None]) -> None:
         """Call ``function`` with each bucket and where it stands in the sorted ``buckets``."""
         starts = np.flatnonzero(np.diff(buckets, prepend=-1))
@@ -131,3 +152,36 @@ def joined(group: pd.DataFrame, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     once, often = gathered(group, "once", dtype), gathered(group, "often", dtype)
     counts = gathered(group, "counts", "<u4").astype(np.int64)
     return totals(np.concatenate([once, often]), np.concatenate([np.ones(len(once), np.int64), counts]))
+
+
+def packed(at: np.ndarray, columns: list[np.ndarray]) -> pd.DataFrame:
+    """Deal rows of whole numbers out, one compressed row per bucket.
+
+    First bytes of all numbers stand together, then second ones and so on, so that
+    unused bytes take no room.
+    """
+    order = np.argsort(at, kind="stable")
+    at, table = at[order], np.stack([x.astype("<i8") for x in columns])[:, order]
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    press = zstandard.ZstdCompressor(level=1)
+    parts = []
+    for low, high in zip(starts, [*starts[1:], len(at)], strict=True):
+        numbers = np.ascontiguousarray(table[:, low:high]).view("u1").reshape(len(columns), -1, 8)
+        parts.append(press.compress(numbers.transpose(0, 2, 1).tobytes()))
+    return pd.DataFrame({"bucket": at[starts], "packed": parts})
+
+
+def unpacked(group: pd.DataFrame, n_columns: int) -> list[np.ndarray]:
+    """The columns that ``packed`` dealt to a bucket."""
+    press = zstandard.ZstdDecompressor()
+    parts = [np.frombuffer(press.decompress(x), dtype="u1").reshape(n_columns, 8, -1) for x in group["packed"]]
+    numbers = np.ascontiguousarray(np.concatenate(parts, axis=2).transpose(0, 2, 1))
+    return list(numbers.view("<i8").reshape(n_columns, -1))
+
+
+def summed(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Sorted distinct keys, the sums of each one's rows, and where one of its rows stands."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], [np.add.reduceat(x[order], starts) for x in columns], order[starts]

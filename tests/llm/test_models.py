@@ -13,35 +13,36 @@ from tests.llm.conftest import prose
 
 
 def plain_model(texts):
-    """The same bigram model as dictionaries; returns the chance of a word after another."""
-    pairs = Counter()
+    """The same trigram model as dictionaries; returns the chance of a word after two others."""
+    triples = Counter()
     for text in texts:
-        words = [*(text or "").encode().lower().split(), b"."[:0]]
-        pairs.update(zip([b"", *words[:-1]], words, strict=True))
-    before, ends = Counter(), Counter(b for _, b in pairs)
-    for (a, _), n in pairs.items():
-        before[a] += n
-    cut = discounts([sum(n == k for n in pairs.values()) for k in range(1, 5)])
-    low = discounts([sum(n == k for n in ends.values()) for k in range(1, 5)])
-
-    def lower(word):
-        rest = sum(low[min(n, 3)] for n in ends.values()) / len(pairs)
-        return (ends[word] - low[min(ends[word], 3)]) / len(pairs) + rest / (len(ends) + 1)
-
-    def chance(a, b):
-        if a not in before:
-            return lower(b)
-        spared = sum(cut[min(n, 3)] for (x, _), n in pairs.items() if x == a)
-        return (pairs[a, b] - cut[min(pairs[a, b], 3)] + spared * lower(b)) / before[a]
-
-    return chance, set(ends)
+        words = [b"", b"", *(text or "").encode().lower().split(), b""]
+        triples.update(zip(words, words[1:], words[2:], strict=False))
+    pairs = Counter(x[1:] for x in triples)
+    levels = [Counter(x[1:] for x in pairs), pairs, triples]
+    cuts = [discounts([sum(n == k for n in level.values()) for k in range(1, 5)]) for level in levels]
+    sums, spared = Counter(), Counter()
+    for level, cut in zip(levels, cuts, strict=True):
+        for run, n in level.items():
+            sums[run[:-1]] += n
+            spared[run[:-1]] += cut[min(n, 3)]
+
+    def chance(*run):
+        shorter = chance(*run[1:]) if len(run) > 1 else 1 / (len(levels[0]) + 1)
+        if run[:-1] not in sums:
+            return shorter
+        n = levels[len(run) - 1][run]
+        return (n - cuts[len(run) - 1][min(n, 3)] + spared[run[:-1]] * shorter) / sums[run[:-1]]
+
+    return chance, {word for word, in levels[0]}
 
 
 def test_language_model_matches_the_plain_one(docs, rows):
     learnt = docs.filter("doc_id % 3 != 0")
     texts = [t for i, t in rows if i is not None and i % 3]
     chance, words = plain_model(texts)
-    assert sum(chance(b"karin", w) for w in words) + chance(b"karin", b"unseen") == pytest.approx(1)
+    for before in ((b"", b""), (b"", b"karin"), (b"unseen", b"karin"), (b"karin", b"unseen")):
+        assert sum(chance(*before, w) for w in words) + chance(*before, b"unseen") == pytest.approx(1)
     found = {r["doc_id"]: r for r in score_texts(docs, train(learnt)).collect()}
     counts = Counter(w for t in texts for w in [*(t or "").encode().lower().split(), b""])
     total = sum(counts.values())
@@ -55,7 +56,7 @@ def test_language_model_matches_the_plain_one(docs, rows):
         assert row["n_known"] == sum(w in counts for w in own)
         assert row["base_score"] == pytest.approx(sum(
             math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own))
-        links = list(zip([b"", *own[:-1]], own, strict=True))
+        links = list(zip([b"", b"", *own], [b"", *own], own, strict=False))
         for link in links:
             known.setdefault(link, math.log10(chance(*link)))
         assert row["score"] == pytest.approx(sum(known[link] for link in links))
