@@ -32,8 +32,9 @@ from barwise.session import ship_package
 
 END = b" "  # no word holds a space
 UNKNOWN = np.int64(-1)
-# Each bucket of pairs sends a row to each group of word buckets; groups keep these rows few.
-GROUP_BITS = 3
+# Every bucket sends a row to each group of buckets of the next count. A group takes as many
+# buckets as make up so many tokens, so that small inputs do not end in many tiny rows.
+GROUP_TOKENS = 250_000
 # Triples counted at a time. Their words, numbered anew, fit into a third of 63 bits each.
 FLUSH_TRIPLES = 2_000_000
 LOCAL_BITS = 21
@@ -272,6 +273,7 @@ def train(docs: DataFrame, text_col: str = "text") -> TrigramModel:
     model = TrigramModel(folder, bits, np.concatenate([[0], np.cumsum(per_bucket)]), int(sizes["total"].sum()))
     if not model.n_tokens:
         return model
+    group_bits = max(bits - (model.n_tokens // GROUP_TOKENS).bit_length(), 0)
     end = model.word_numbers(np.array([xxhash.xxh64_intdigest(END)], dtype=np.uint64))[0]
 
     def emit_triples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -312,23 +314,25 @@ def train(docs: DataFrame, text_col: str = "text") -> TrigramModel:
         second, third = second[order], third[order]
         starts = np.flatnonzero(np.concatenate([[True], (second[1:] != second[:-1]) | (third[1:] != third[:-1])]))
         columns = [second[starts], third[starts], np.diff(starts, append=len(second))]
-        return with_tallies(packed(first_bits(run_names(*columns[:2]), bits), columns), tallied(group, 0, tally(counts)))
+        at = first_bits(run_names(*columns[:2]), bits - group_bits)
+        return with_tallies(packed(at, columns), tallied(group, 0, tally(counts)))
 
     def keep_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(group["bucket"].iloc[0])
         first, second, before = unpacked(group, 3)
         names, (before,), where = summed(run_names(first, second), [before])
-        model.write_runs("pairs", bucket, model.pair_places(names), before)
+        # names are sorted, and so are their buckets
+        folder.look_up(first_bits(names, bits), lambda bucket, part: model.write_runs(
+            "pairs", bucket, model.pair_places(names[part]), before[part]))
         nothing = np.zeros((4, len(names)), dtype=np.int64)
         values = np.concatenate([np.stack([nothing[0], before, *kinds(before)]),
                                  np.concatenate([nothing[:1] + 1, nothing])], axis=1)
         words, values, _ = summed(np.concatenate([first[where], second[where]]), list(values))
-        at = (np.searchsorted(model.offsets, words, side="right") - 1) >> GROUP_BITS
+        at = (np.searchsorted(model.offsets, words, side="right") - 1) >> group_bits
         return with_tallies(packed(at.astype(np.int32), [words, *values]), tallied(group, 4, tally(before)))
 
     def keep_neighbours(group: pd.DataFrame) -> pd.DataFrame:
-        first = int(group["bucket"].iloc[0]) << GROUP_BITS
-        offsets = model.offsets[first:first + (1 << GROUP_BITS) + 1]
+        first = int(group["bucket"].iloc[0]) << group_bits
+        offsets = model.offsets[first:first + (1 << group_bits) + 1]
         words, *values = unpacked(group, 6)
         words, values, _ = summed(words, values)
         table = np.zeros((5, offsets[-1] - offsets[0]), dtype=np.int64)
