@@ -158,7 +158,7 @@ def packed(at: np.ndarray, columns: list[np.ndarray]) -> pd.DataFrame:
     """Deal rows of whole numbers out, one compressed row per bucket.
 
     First bytes of all numbers stand together, then second ones and so on, so that
-    unused bytes take no room.
+    unused bytes take no room. The first column is kept as steps, which are small where it is sorted.
     """
     order = np.argsort(at, kind="stable")
     at, table = at[order], np.stack([x.astype("<i8") for x in columns])[:, order]
@@ -166,17 +166,22 @@ def packed(at: np.ndarray, columns: list[np.ndarray]) -> pd.DataFrame:
     press = zstandard.ZstdCompressor(level=1)
     parts = []
     for low, high in zip(starts, [*starts[1:], len(at)], strict=True):
-        numbers = np.ascontiguousarray(table[:, low:high]).view("u1").reshape(len(columns), -1, 8)
-        parts.append(press.compress(numbers.transpose(0, 2, 1).tobytes()))
+        numbers = table[:, low:high].copy()
+        numbers[0, 1:] -= table[0, low:high - 1]
+        parts.append(press.compress(numbers.view("u1").reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes()))
     return pd.DataFrame({"bucket": at[starts], "packed": parts})
 
 
 def unpacked(group: pd.DataFrame, n_columns: int) -> list[np.ndarray]:
     """The columns that ``packed`` dealt to a bucket."""
     press = zstandard.ZstdDecompressor()
-    parts = [np.frombuffer(press.decompress(x), dtype="u1").reshape(n_columns, 8, -1) for x in group["packed"]]
-    numbers = np.ascontiguousarray(np.concatenate(parts, axis=2).transpose(0, 2, 1))
-    return list(numbers.view("<i8").reshape(n_columns, -1))
+    parts = []
+    for raw in group["packed"]:
+        planes = np.frombuffer(press.decompress(raw), dtype="u1").reshape(n_columns, 8, -1)
+        numbers = planes.transpose(0, 2, 1).copy().view("<i8").reshape(n_columns, -1)
+        numbers[0] = np.cumsum(numbers[0])
+        parts.append(numbers)
+    return list(np.concatenate(parts, axis=1))
 
 
 def summed(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:

@@ -5,8 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from barwise.llm.hash_tables import packed, unpacked
 from barwise.llm.language_model import discounts, score_texts, train
 from barwise.llm.toxicity import Network, choose_texts, fit, fit_on_sample, score_toxicity
 from tests.llm.conftest import prose
@@ -129,3 +131,12 @@ def test_few_labelled_texts_are_enough_for_scores(n):
     # made-up texts; the first is labelled toxic
     model = fit(["you vile fool", "a nice day", "some rain", "", None][:n], [1, 0, 0, 0, 0][:n])
     assert all(0 <= x <= 1 for x in model.score(["you vile fool", "a nice day", "", None]))
+
+
+def test_packed_numbers_come_back():
+    rng = np.random.default_rng(1)
+    columns = [rng.integers(-2**63, 2**63 - 1, 1000), rng.integers(0, 9, 1000)]
+    at = rng.integers(0, 5, 1000).astype(np.int32)
+    for bucket, group in packed(at, columns).groupby("bucket"):
+        for before, after in zip(columns, unpacked(pd.concat([group, group]), 2), strict=True):
+            assert after.tolist() == 2 * before[at == bucket].tolist()
