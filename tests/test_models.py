@@ -165,3 +165,14 @@ def test_forest_beats_the_mean_on_held_out_rows(spark):
     assert mse_forest < 0.25 * mse_mean
     imp = forest.importance(trees).toPandas().set_index("feature")["importance"]
     assert imp.idxmax() == "ma_7"
+
+
+def test_backtest_passes_over_days_with_a_close_of_zero(spark):
+    import datetime as dt
+    closes = [10.0, 0.0, 20.0, 30.0]
+    predictions = spark.createDataFrame(
+        [("t.us", "ARIMA", dt.date(2025, 1, 1 + i), c, 1.5 * c + 1) for i, c in enumerate(closes)],
+        "ticker string, model string, date date, actual double, prediction double")
+    run = models.backtest_best_model(predictions.select("ticker"), predictions).collect()
+    assert [(r.ticker, r.model) for r in run] == [("t.us", "ARIMA")]
+    assert run[0].final_value == pytest.approx(30000.0) and run[0].buy_hold_return == pytest.approx(200.0)
