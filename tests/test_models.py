@@ -167,6 +167,27 @@ def test_forest_beats_the_mean_on_held_out_rows(spark):
     assert imp.idxmax() == "ma_7"
 
 
+def _small_forest(spark, n=60, tickers=("one.us", "two.us")):
+    """Rows of the next-close table, made up for the test, and the forests grown from them."""
+    import datetime as dt
+    rng = np.random.default_rng(5)
+    day = dt.date(2020, 1, 1)
+    rows = [(t, "train" if i < n - 5 else "test", day + dt.timedelta(days=i), day + dt.timedelta(days=i + 1),
+             float(rng.normal(50)), *map(float, rng.normal(size=7))) for t in tickers for i in range(n)]
+    df = spark.createDataFrame(rows, "ticker string, split string, trade_date date, target_date date, target double, "
+                               + ", ".join(f"{c} double" for c in forest.FOREST_FEATURES))
+    return df, forest.fit_forest(df, n_trees=12)
+
+
+def test_a_forest_takes_one_row_per_tree(spark):
+    _, trees = _small_forest(spark)
+    rows = trees.collect()
+    assert sorted((r.ticker, r.tree) for r in rows) == [(t, i) for t in ("one.us", "two.us") for i in range(12)]
+    for r in rows:
+        splits = sum(f >= 0 for f in r.feature)
+        assert len(r.feature) == len(r.number) == 2 * splits + 1 and r.n_train == 55
+
+
 def test_backtest_passes_over_days_with_a_close_of_zero(spark):
     import datetime as dt
     closes = [10.0, 0.0, 20.0, 30.0]
