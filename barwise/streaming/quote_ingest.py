@@ -36,12 +36,23 @@ REJECTED_SCHEMA = "file_id bigint, path string, delivery_id bigint, reason strin
 # The committed delivery log is laid out by a hash bucket of the ticker, so
 # work that needs only some tickers reads only their buckets.
 TICKER_BUCKETS = 64
+# A batch writes at most about so many files into each bucket's folder, however many tasks it has.
+FILES_PER_BUCKET = 4
 
 
 def ticker_bucket(col: str = "ticker"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(TICKER_BUCKETS)).cast("int")
 
 
+def bucketed(rows: DataFrame) -> DataFrame:
+    """Rows with their ticker's bucket, dealt so that each bucket is written by a few tasks only.
+
+    Days are dealt apart too, as one ticker can have a large share of all rows.
+    """
+    part = F.pmod(F.xxhash64("trade_date"), F.lit(FILES_PER_BUCKET))
+    return rows.withColumn("bucket", ticker_bucket()).repartition("bucket", part)
+
+
 class DeliveryTables:
     """The growing tables of files and their lines, under a folder, as streams and as they are now."""
 
@@ -96,7 +107,7 @@ def start_quote_ingest(tables: DeliveryTables, out_root: str, checkpoint: str,
             judged = files.select("file_id", quotes.ticker_from_path("path").alias("ticker"))
             if on_commit is not None:
                 on_commit(accepted, judged, batch_id)
-            committer.write(batch_id, {"delivered": accepted.withColumn("bucket", ticker_bucket()),
+            committer.write(batch_id, {"delivered": bucketed(accepted),
                                        "quarantine": rejected, "judged": judged.select("file_id")},
                             partition_by={"delivered": ["bucket"]})
             accepted.unpersist()

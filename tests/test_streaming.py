@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from barwise.operators.panel import prepare_panel
 from barwise.plans import forecasts, ingest, streams
@@ -116,3 +117,10 @@ def test_bar_indicators_survive_restart(spark, sf01):
     expected = (prepare_panel(merged, streams.INDICATOR_AS_OF, streams.INDICATOR_YEARS)
                 .select(*got.columns).toPandas())
     assert_same_rows(got, expected, ["ticker", "trade_date"])
+
+
+def test_a_batch_writes_few_files_per_bucket(spark):
+    rows = spark.range(4000).selectExpr("concat('t', id % 50) AS ticker", "date_add(DATE'2020-01-01', CAST(id AS int)) AS trade_date")
+    tasks = (quote_ingest.bucketed(rows.repartition(40)).withColumn("task", F.spark_partition_id())
+             .groupBy("bucket").agg(F.count_distinct("task").alias("n")).collect())
+    assert max(r["n"] for r in tasks) <= quote_ingest.FILES_PER_BUCKET
