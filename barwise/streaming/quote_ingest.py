@@ -63,9 +63,13 @@ class DeliveryTables:
     def _path(self, name: str) -> str:
         return f"{self.base}/{name}*.parquet"
 
-    def changed_files(self, max_files: int = 1) -> DataFrame:
-        """A stream of the ids of files that have a new list entry or new lines."""
-        files, lines = (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    def changed_files(self) -> DataFrame:
+        """A stream of the ids of files that have a new list entry or new lines.
+
+        A batch takes all that has arrived: in several small ones, files whose entry and
+        lines came apart would be judged again and again.
+        """
+        files, lines = (self.spark.readStream.schema(schema)
                         .parquet(self._path(name)).select(F.col("file_id").cast("bigint")) for name, schema in self.schemas.items())
         return files.unionByName(lines)
 

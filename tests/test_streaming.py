@@ -124,3 +124,12 @@ def test_a_batch_writes_few_files_per_bucket(spark):
     tasks = (quote_ingest.bucketed(rows.repartition(40)).withColumn("task", F.spark_partition_id())
              .groupBy("bucket").agg(F.count_distinct("task").alias("n")).collect())
     assert max(r["n"] for r in tasks) <= quote_ingest.FILES_PER_BUCKET
+
+
+def test_all_that_has_arrived_is_one_batch(spark, sf01):
+    folder, runs = _staged_quotes(sf01)
+    root = tempfile.mkdtemp(prefix="run-batch-")
+    for i, run in enumerate(runs):
+        _arrive(folder, run, i)
+    streams.run_quote_ingest(spark, folder, root)
+    assert quote_ingest.BatchCommitter(spark, f"{root}/ingest").commits().count() == 1
