@@ -20,10 +20,14 @@ INDICATOR_AS_OF = "2026-12-31"
 INDICATOR_YEARS = 10
 
 
-def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table's files as a stream whose batches take all that has arrived.
+
+    Each batch reads the tables it is joined to and rewrites the state it touches, so
+    one batch per file would do that work as often as there are files.
+    """
     schema = spark.read.parquet(table_path(base_dir, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-                 .parquet(f"{base_dir.rstrip('/')}/{name}*.parquet"))
+    return (spark.readStream.schema(schema).parquet(f"{base_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def run_forecast_scoring(spark: SparkSession, base_dir: str, root: str) -> DataFrame:

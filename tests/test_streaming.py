@@ -133,3 +133,12 @@ def test_all_that_has_arrived_is_one_batch(spark, sf01):
         _arrive(folder, run, i)
     streams.run_quote_ingest(spark, folder, root)
     assert quote_ingest.BatchCommitter(spark, f"{root}/ingest").commits().count() == 1
+
+
+def test_a_run_scores_each_model_once(spark, sf01):
+    folder, parts = _staged(sf01, "forecasts", "made_at", ["daily_bars"])
+    for i, part in enumerate(parts):
+        _write_piece(part, folder, "forecasts", i)
+    root = tempfile.mkdtemp(prefix="run-once-")
+    streams.run_forecast_scoring(spark, folder, root)
+    assert spark.read.parquet(f"{root}/scores").agg(F.max("version")).first()[0] == 1
