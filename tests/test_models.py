@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.operators import arima, forest, regression
 from barwise.plans import models
@@ -197,3 +198,12 @@ def test_backtest_passes_over_days_with_a_close_of_zero(spark):
     run = models.backtest_best_model(predictions.select("ticker"), predictions).collect()
     assert [(r.ticker, r.model) for r in run] == [("t.us", "ARIMA")]
     assert run[0].final_value == pytest.approx(30000.0) and run[0].buy_hold_return == pytest.approx(200.0)
+
+
+def test_one_row_per_ticker_is_predicted_as_in_a_table_of_rows(spark):
+    rows, trees = _small_forest(spark)
+    asked = rows.filter("split = 'test'").groupBy("ticker").agg(F.max_by(F.struct("trade_date", "target_date", F.col("target").alias("close"),
+                                                                                *forest.FOREST_FEATURES), "trade_date").alias("last")).select("ticker", "last.*")
+    got = {(r.ticker, r.actual): r.prediction for r in forest.latest_predictions(asked, trees).collect()}
+    every = {(r.ticker, r.actual): r.prediction for r in forest.forest_predictions(rows, trees).collect()}
+    assert len(got) == 2 and all(p == pytest.approx(every[key]) for key, p in got.items())
