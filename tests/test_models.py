@@ -207,3 +207,23 @@ def test_one_row_per_ticker_is_predicted_as_in_a_table_of_rows(spark):
     got = {(r.ticker, r.actual): r.prediction for r in forest.latest_predictions(asked, trees).collect()}
     every = {(r.ticker, r.actual): r.prediction for r in forest.forest_predictions(rows, trees).collect()}
     assert len(got) == 2 and all(p == pytest.approx(every[key]) for key, p in got.items())
+
+
+def _mean_of_trees(forests, ticker, row):
+    """One row's prediction, walked node by node through each of a ticker's trees."""
+    x = [row[c] for c in forest.FOREST_FEATURES]
+    values = []
+    for t in (t for t in forests if t.ticker == ticker):
+        node = 0
+        while t.feature[node] >= 0:
+            splits_before = sum(f >= 0 for f in t.feature[:node])
+            node = 2 * splits_before + (1 if x[t.feature[node]] <= t.number[node] else 2)
+        values.append(t.number[node])
+    return sum(values) / len(values)
+
+
+def test_predictions_average_all_trees(spark):
+    rows, trees = _small_forest(spark)
+    forests, test = trees.collect(), rows.filter("split = 'test'").collect()
+    got = {(r.ticker, r.date): r.prediction for r in forest.forest_predictions(rows, trees).collect()}
+    assert got == {(r.ticker, r.target_date): pytest.approx(_mean_of_trees(forests, r.ticker, r)) for r in test}
