@@ -227,3 +227,11 @@ def test_predictions_average_all_trees(spark):
     forests, test = trees.collect(), rows.filter("split = 'test'").collect()
     got = {(r.ticker, r.date): r.prediction for r in forest.forest_predictions(rows, trees).collect()}
     assert got == {(r.ticker, r.target_date): pytest.approx(_mean_of_trees(forests, r.ticker, r)) for r in test}
+
+
+def test_training_fit_counts_every_training_row(spark):
+    rows, trees = _small_forest(spark)
+    forests, train = trees.collect(), rows.filter("split = 'train'").collect()
+    for fit in forest.training_fit(rows, trees).collect():
+        errors = [abs(r.target - _mean_of_trees(forests, r.ticker, r)) for r in train if r.ticker == fit.ticker]
+        assert (fit.n_train, fit.train_mae) == (len(errors), pytest.approx(np.mean(errors)))
