@@ -235,3 +235,12 @@ def test_training_fit_counts_every_training_row(spark):
     for fit in forest.training_fit(rows, trees).collect():
         errors = [abs(r.target - _mean_of_trees(forests, r.ticker, r)) for r in train if r.ticker == fit.ticker]
         assert (fit.n_train, fit.train_mae) == (len(errors), pytest.approx(np.mean(errors)))
+
+
+def test_importance_is_the_mean_share_of_each_feature(spark):
+    _, trees = _small_forest(spark)
+    forests = trees.collect()
+    for r in forest.importance(trees).collect():
+        gains = np.array([t.gains for t in forests if t.ticker == r.ticker])
+        shares = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
+        assert r.importance == pytest.approx(shares[forest.FOREST_FEATURES.index(r.feature)])
