@@ -244,3 +244,9 @@ def test_importance_is_the_mean_share_of_each_feature(spark):
         gains = np.array([t.gains for t in forests if t.ticker == r.ticker])
         shares = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
         assert r.importance == pytest.approx(shares[forest.FOREST_FEATURES.index(r.feature)])
+
+
+def test_training_rows_are_shuffled_once(spark, capsys):
+    _small_forest(spark)[1].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Generate" not in plan
