@@ -1,13 +1,14 @@
 """Line dedup by chunks that the lines themselves delimit.
 
-A rolling hash over the hashes of two neighbouring lines decides whether a chunk begins at
-the first of them. A chunk runs up to where the next one begins, and holds at least two lines,
-so that neighbours may share one; the last of a text holds no more. As only the lines themselves count, a repeated passage is cut
-alike wherever it stands, whatever was put in before it. Most pairs of lines begin a
-chunk, since a chunk must lie within a passage of a few lines to be found.
-
-Chunks are compared by a digest of their bytes. Where one stands in more than one place, its
-lines go in all but the first, and so does a line next to it that is the same in both places.
+A rolling hash over the lines holds two of them at a time, and decides whether a chunk begins
+at the first. A chunk runs up to where the next one begins, and holds at least two lines, so
+that neighbours may share one; the last of a text holds no more. As only the lines themselves
+count, a repeated passage is cut alike wherever it stands, whatever was put in before it. Most
+pairs of lines begin a chunk, since a chunk must lie within a passage of a few lines to be found.
+
+Chunks are looked up by a digest. Where one stands in more than one place, the match takes in
+a line next to it that is the same as in the first place. The bytes of these lines are then
+compared, and where they are equal, the lines go in all places but the first.
 Blank lines do not count: a chunk goes from one line with text to another, and
 holds the blank lines between them.
 """
@@ -20,15 +21,22 @@ from pyspark.sql import functions as F
 from barwise.llm.text import once
 from barwise.session import write_table
 
-# A chunk begins at all but one in so many pairs of lines.
+# A chunk begins at all but one in so many pairs of lines, and always after a pair where the hash lets none begin.
 SKIPPED_ONE_IN = 8
 NAME_BYTES = 16
+# The rolling hash is a polynomial in BASE over the lines' hashes, modulo a prime; its products fit 64 bits.
+BASE, PRIME = 1_000_003, 2**31 - 1
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _rolled(before: Column, line: Column) -> Column:
+    """The rolling hash once it has taken in a line and holds that and the one before it."""
+    return F.pmod(F.pmod(before, F.lit(PRIME)) * BASE + F.pmod(line, F.lit(PRIME)), F.lit(PRIME))
+
+
 def line_chunks(text: Column) -> Column:
     """The text's chunks: ``first`` and ``last`` line from 1, ``name``, and the lines next to them.
 
@@ -37,8 +45,9 @@ def line_chunks(text: Column) -> Column:
     """
 
     def chunks(lines: Column, filled: Column, hashes: Column) -> Column:
-        begins = F.filter(F.sequence(F.lit(1), F.size(hashes) - 1), lambda i: F.pmod(
-            F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(SKIPPED_ONE_IN)) != 0)
+        rolled = F.transform(F.sequence(F.lit(1), F.size(hashes) - 1), lambda i: _rolled(F.get(hashes, i - 1), F.get(hashes, i)))
+        begins = once(F.transform(rolled, lambda r: r % SKIPPED_ONE_IN != 0), lambda marks: F.filter(
+            F.sequence(F.lit(1), F.size(marks)), lambda i: F.get(marks, i - 1) | ~F.coalesce(F.get(marks, i - 2), F.lit(True))))
 
         def chunk(i: Column, end: Column) -> Column:
             first, last = F.get(filled, i - 1), F.get(filled, end - 1)
@@ -57,16 +66,40 @@ def line_chunks(text: Column) -> Column:
             F.transform(filled, lambda at: F.xxhash64(F.get(lines, at - 1))), lambda hashes: chunks(lines, filled, hashes)))))
 
 
+def _unlike(keyed: DataFrame, matches: DataFrame) -> DataFrame:
+    """The matches' ``passage`` values whose lines with text have different bytes in different places."""
+    places = matches.select("passage", "here.*").union(matches.select("passage", "kept.*").distinct())
+    asked = places.groupBy("key").agg(F.collect_set(F.struct("passage", "first", "last")).alias("asked"))
+
+    def own(lines: Column, place: Column) -> Column:
+        within = F.slice(lines, place["first"], place["last"] - place["first"] + 1)
+        return F.array_join(F.filter(within, lambda line: line.rlike(r"\S")), "\n")
+
+    found = keyed.join(asked.hint("merge"), "key").select(F.explode_outer(once(_lines(F.col("text")), lambda lines: F.transform(
+        "asked", lambda place: F.struct(place["passage"].alias("passage"), own(lines, place).alias("own"))))).alias("one"))
+    return found.select("one.*").distinct().groupBy("passage").count().filter("count > 1").select("passage")
+
+
 def repeated_chunks(keyed: DataFrame) -> DataFrame:
-    """(key, first, last) of the lines of every chunk that an earlier place holds."""
+    """(key, first, last) of the lines of every chunk that an earlier place holds, byte for byte."""
     # the outer form, as the plain one adds a filter that works out all chunks again for every line
     places = write_table(keyed.select("key", F.explode_outer(line_chunks(F.col("text"))).alias("chunk"))
                          .select("key", "chunk.*").filter("name IS NOT NULL"), "line-chunks")
-    earliest = places.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "before", "after")).alias("earliest"))
+    earliest = places.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct(
+        "key", "first", "last", "before", "after", "wide_first", "wide_last")).alias("earliest"))
     again = places.join(earliest.filter("n > 1"), "name").filter(
         (F.col("key") != F.col("earliest.key")) | (F.col("first") != F.col("earliest.first")))
-    return again.select("key", F.when(F.col("before") == F.col("earliest.before"), F.col("wide_first")).otherwise(F.col("first")).alias("first"),
-                        F.when(F.col("after") == F.col("earliest.after"), F.col("wide_last")).otherwise(F.col("last")).alias("last"))
+    same_before, same_after = (F.col(c) == F.col(f"earliest.{c}") for c in ("before", "after"))
+
+    def span(place: str) -> Column:
+        return F.struct(F.col(f"{place}key").alias("key"),
+                        F.when(same_before, F.col(f"{place}wide_first")).otherwise(F.col(f"{place}first")).alias("first"),
+                        F.when(same_after, F.col(f"{place}wide_last")).otherwise(F.col(f"{place}last")).alias("last"))
+
+    passage = F.struct("name", F.when(same_before, F.col("before")).alias("before"), F.when(same_after, F.col("after")).alias("after"))
+    matches = write_table(again.select(passage.alias("passage"), span("").alias("here"), span("earliest.").alias("kept")), "line-matches")
+    # Sent to all tasks, as equal digests of different bytes are next to impossible, and a common passage then stays spread out.
+    return matches.join(F.broadcast(_unlike(keyed, matches)), "passage", "left_anti").select("here.*")
 
 
 def _kept_lines(lines: Column, spans: Column) -> Column:

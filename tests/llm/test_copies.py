@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from barwise.llm import simhash
+from barwise.llm import line_dedup, simhash
 from barwise.llm.chunk_dedup import MIN_CHUNK, remove_repeated_chunks, spans
 from barwise.llm.components import connected_components
 from barwise.llm.decontamination import find_contamination
@@ -209,6 +209,14 @@ def test_short_passages_are_found_in_other_surroundings(spark):
     assert all(r["n_lines"] - r["n_removed_lines"] == len(r["text"].split("\n")) for r in found)
 
 
+def test_lines_go_only_where_the_bytes_are_equal(spark, monkeypatch):
+    # With names of one byte, most chunks share theirs with different ones.
+    monkeypatch.setattr(line_dedup, "NAME_BYTES", 1)
+    texts = ["\n".join(f"made up line {i} of text {n}" for i in range(40)) for n in range(30)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(texts))
+
+
 def test_empty_tables(spark, docs, no_docs):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert find_contamination(no_docs, bench).count() == 0
