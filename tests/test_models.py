@@ -127,6 +127,17 @@ def test_tree_fits_a_step_exactly():
     assert thr[0] == pytest.approx(2.5)
 
 
+def test_trees_are_the_same_from_rows_sorted_before():
+    # Made up for the test, with many equal values.
+    rng = np.random.default_rng(8)
+    x, y, w = rng.integers(0, 9, size=(90, 7)).astype(float), rng.normal(size=90), rng.integers(1, 4, size=90).astype(float)
+    tree = np.repeat([0, 1, 2], 30)
+    by_value = np.stack([np.concatenate([30 * t + np.argsort(c[30 * t:30 * t + 30], kind="stable") for t in range(3)]) for c in x.T])
+    sorted_here, sorted_before = forest.grow_trees(x, y, w, tree), forest.grow_trees(x, y, w, tree, by_value=by_value)
+    for t in range(3):
+        assert all(np.array_equal(a, b) for a, b in zip(sorted_here[t], sorted_before[t], strict=True))
+
+
 def test_forest_invariants(spark, sf01):
     rows = models.next_close_target(spark, sf01)
     train = rows.filter("split = 'train'").toPandas()
