@@ -138,6 +138,18 @@ def test_trees_are_the_same_from_rows_sorted_before():
         assert all(np.array_equal(a, b) for a, b in zip(sorted_here[t], sorted_before[t], strict=True))
 
 
+def test_equal_splits_go_to_the_first_feature_then_the_first_place():
+    # Two features by six places, made up for the test: three nodes of two, three and one place.
+    none = -np.inf
+    score = np.array([[4.0, none, 5.0, 7.0, none, none], [4.0, none, 7.0, 7.0, none, none]])
+    starts, sizes, whole = np.array([0, 2, 5]), np.array([2, 3, 1]), np.array([1.0, 2.0, 0.0])
+    place, node, feature, gain = forest._best_splits(score, score.max(axis=0), starts, sizes, whole)
+    assert (place.tolist(), node.tolist(), feature.tolist(), gain.tolist()) == ([0, 3], [0, 1], [0, 0], [3.0, 5.0])
+    score[0, 3] = 6.0
+    place, node, feature, _ = forest._best_splits(score, score.max(axis=0), starts, sizes, whole)
+    assert (place.tolist(), node.tolist(), feature.tolist()) == ([0, 2], [0, 1], [0, 1])
+
+
 def test_forest_invariants(spark, sf01):
     rows = models.next_close_target(spark, sf01)
     train = rows.filter("split = 'train'").toPandas()
